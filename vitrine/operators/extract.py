@@ -306,6 +306,7 @@ def project_details(parsed: DataFrame) -> DataFrame:
         V.or_else(ad["canonicalUrl"], F.col("url")).alias("url"),
         F.when(has, breadcrumb(ad)).otherwise(F.lit("")).alias("breadcrumb"),
         price_json(ad).alias("price_json"),
+        V.variant_json(ad["priceValue"]).alias("price_value_json"),
         V.truthy_or_null_json(V.variant_json(ad["priceLabel"])).alias("price_label_json"),
         old_price_json(ad).alias("old_price_json"),
         F.when(has, detail_pricing_json(ad)).otherwise(F.lit("{}")).alias("pricing"),

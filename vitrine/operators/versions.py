@@ -66,8 +66,10 @@ def mark_scraped(catalog: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def stored_state(marked_catalog: DataFrame) -> DataFrame:
-    """Per uid: fingerprint and current scrape status of its highest-id stored row, and its row count."""
-    top = F.max_by(F.struct(FP, "url_is_scraped", "url_scraped_date"), F.col("id"))
+    """Per uid: fingerprint and current scrape status of its newest stored row, and its row count.
+
+    Newest is the greatest (scraped_date, id); stored ids follow time, so this is the highest id."""
+    top = F.max_by(F.struct(FP, "url_is_scraped", "url_scraped_date"), F.struct(*STORED_ORDER))
     return marked_catalog.groupBy("uid").agg(top.alias("_t"), F.count(F.lit(1)).alias("stored_versions")).select(
         "uid",
         F.col(f"_t.{FP}").alias("stored_fingerprint"),

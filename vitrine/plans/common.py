@@ -28,6 +28,7 @@ ENCOUNTER_COLS = [
     "old_price_json", "real_estate_type", "condominio", "iptu", "size", "rooms", "bathrooms",
     "garage_spaces", "category_name", "professional_ad", "is_featured", "fixed_on_top",
     "price_reduction_badge", "has_real_estate_highlight", "watched_state_fingerprint",
+    "characteristics_json", "details_json", "badges_json",
 ]
 
 DETAIL_COLS = [
@@ -36,6 +37,7 @@ DETAIL_COLS = [
     "old_price_json", "pricing", "real_estate_type", "condominio", "size", "rooms", "bathrooms",
     "garage_spaces", "street_address", "full_location", "neighbourhood", "neighbourhood_id",
     "municipality", "municipality_id", "uf", "zipcode", "ddd", "zone", "zone_id", "region", "lat", "lng",
+    "price_value_json", "characteristics_json", "details_json",
 ]
 
 
@@ -102,8 +104,15 @@ def all_listings(t: Tables) -> DataFrame:
 
 
 def encounters_full(t: Tables, tz: str = X.DEFAULT_TZ) -> DataFrame:
-    """Kept encounters with every projected column (maps and properties included), not deduplicated."""
-    return X.catalog_encounters(t.pages, tz)
+    """Kept encounters with every projected column (maps and properties included), not deduplicated.
+    The nested values are also given as JSON text (`*_json`) for compact shuffles and storage."""
+    e = X.catalog_encounters(t.pages, tz)
+    return e.select(
+        "*",
+        F.to_json("characteristics").alias("characteristics_json"),
+        F.to_json("details").alias("details_json"),
+        F.to_json("badges").alias("badges_json"),
+    )
 
 
 def encounters(t: Tables, tz: str = X.DEFAULT_TZ) -> DataFrame:
@@ -113,7 +122,10 @@ def encounters(t: Tables, tz: str = X.DEFAULT_TZ) -> DataFrame:
 
 def detail_rows(t: Tables) -> DataFrame:
     """Detail rows, compact columns, one per detail page_id (failed fetches included)."""
-    return X.detail_rows(t.pages).select(*DETAIL_COLS).dropDuplicates(["page_id"])
+    d = X.detail_rows(t.pages).withColumns(
+        {"characteristics_json": F.to_json("characteristics"), "details_json": F.to_json("details")}
+    )
+    return d.select(*DETAIL_COLS).dropDuplicates(["page_id"])
 
 
 def marked_catalog(t: Tables) -> DataFrame:
@@ -186,8 +198,10 @@ def utc_month(ts: str):
 
 def detail_rows_with_bytes(t: Tables) -> DataFrame:
     """Detail rows with the page's body size, one per page_id."""
-    cols = [*DETAIL_COLS, "spider", "html_bytes", "html_chars"]
-    return X.detail_rows(t.pages).select(*cols).dropDuplicates(["page_id"])
+    d = X.detail_rows(t.pages).withColumns(
+        {"characteristics_json": F.to_json("characteristics"), "details_json": F.to_json("details")}
+    )
+    return d.select(*DETAIL_COLS, "spider", "html_bytes", "html_chars").dropDuplicates(["page_id"])
 
 
 def page_payload_flags(t: Tables) -> DataFrame:

@@ -42,31 +42,53 @@ def read_ad_data(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """The five input tables of one data folder, read lazily with their schemas."""
+    """The five input tables of one data folder, read lazily with their schemas.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Any table can be replaced by a DataFrame (`replace`), for example a batch of pages or a
+    version store that has grown since the folder was written.
+    """
+
+    _READERS = {
+        "pages": (read_pages, "page_snapshots"),
+        "requests": (read_requests, "fetch_requests"),
+        "start_lists": (read_start_lists, "start_lists"),
+        "catalog_data": (read_catalog_data, "catalog_data"),
+        "ad_data": (read_ad_data, "ad_data"),
+    }
+
+    def __init__(self, spark: SparkSession, base: str, **overrides: DataFrame):
         self.spark = spark
         self.base = base
+        self._overrides = overrides
+
+    def replace(self, **overrides: DataFrame) -> "Tables":
+        return Tables(self.spark, self.base, **{**self._overrides, **overrides})
+
+    def _get(self, name: str) -> DataFrame:
+        if name in self._overrides:
+            return self._overrides[name]
+        reader, file = self._READERS[name]
+        return reader(self.spark, table_path(self.base, file))
 
     @property
     def pages(self) -> DataFrame:
-        return read_pages(self.spark, table_path(self.base, "page_snapshots"))
+        return self._get("pages")
 
     @property
     def requests(self) -> DataFrame:
-        return read_requests(self.spark, table_path(self.base, "fetch_requests"))
+        return self._get("requests")
 
     @property
     def start_lists(self) -> DataFrame:
-        return read_start_lists(self.spark, table_path(self.base, "start_lists"))
+        return self._get("start_lists")
 
     @property
     def catalog_data(self) -> DataFrame:
-        return read_catalog_data(self.spark, table_path(self.base, "catalog_data"))
+        return self._get("catalog_data")
 
     @property
     def ad_data(self) -> DataFrame:
-        return read_ad_data(self.spark, table_path(self.base, "ad_data"))
+        return self._get("ad_data")
 
 
 def usable(pages: DataFrame) -> DataFrame:
