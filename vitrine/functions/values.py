@@ -157,3 +157,11 @@ def last_wins_map(entries: str | Column, key: str = "k", value: str = "v") -> Co
         ),
     )
     return F.map_from_entries(pairs)
+
+
+def json_to_text(j: str | Column) -> Column:
+    """A JSON text as a display value: a string is unquoted and unescaped, anything else stays
+    as written; null stays null."""
+    j = col(j)
+    unquoted = F.get_json_object(F.concat(F.lit('{"v":'), j, F.lit("}")), "$.v")
+    return F.when(j.startswith('"'), unquoted).otherwise(j)

@@ -69,9 +69,12 @@ def catalog_pages(pages: DataFrame) -> DataFrame:
         .when(~_is_json_text(F.col("_body")), F.lit("malformed"))
         .otherwise(F.lit("wrong_shape"))
     )
+    p = F.col("payload")
     return (
-        parsed.withColumn("has_payload", F.col("payload").isNotNull())
+        parsed.withColumn("has_payload", p.isNotNull())
         .withColumn("reason", reason)
+        .withColumn("page_index_int", F.when(V.is_json_integer(p["pageIndex"]), F.try_variant_get(p["pageIndex"], "$", "long")))
+        .withColumn("page_size_int", F.when(V.is_json_integer(p["pageSize"]), F.try_variant_get(p["pageSize"], "$", "long")))
         .drop("_body", "_no_html")
     )
 
@@ -93,7 +96,10 @@ def paging_numbers(cat_pages: DataFrame) -> DataFrame:
 
 def explode_listings(cat_pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each payload's ads[] in page order (`pos` 0-based, `ad` struct)."""
-    keep = keep or ["page_id", "run_id", "request_url", "url", "status", "fetched_at", "region_slug"]
+    keep = keep or [
+        "page_id", "run_id", "request_url", "url", "status", "fetched_at", "region_slug", "page_index_int",
+        "page_size_int",
+    ]
     return cat_pages.filter("has_payload").select(
         *keep, F.posexplode(F.col("payload")["ads"]).alias("pos", "ad")
     )

@@ -28,7 +28,7 @@ ENCOUNTER_COLS = [
     "old_price_json", "real_estate_type", "condominio", "iptu", "size", "rooms", "bathrooms",
     "garage_spaces", "category_name", "professional_ad", "is_featured", "fixed_on_top",
     "price_reduction_badge", "has_real_estate_highlight", "watched_state_fingerprint",
-    "characteristics_json", "details_json", "badges_json",
+    "characteristics_json", "details_json", "badges_json", "page_index_int", "page_size_int",
 ]
 
 DETAIL_COLS = [
