@@ -19,11 +19,18 @@ from vitrine.functions.values import col, json_string
 
 
 def watched_state_text(
-    uid: str | Column, price_json: str | Column, old_price_json: str | Column, badge: str | Column
+    uid: str | Column,
+    price_json: str | Column,
+    old_price_json: str | Column,
+    badge: str | Column,
+    outer_old_price_json: str | Column | None = None,
 ) -> Column:
-    """The JSON text that is hashed. `price_json` / `old_price_json` are JSON texts of the
-    truthy values, null when falsy; `badge` is 0 or 1."""
+    """The JSON text that is hashed. `price_json` / `old_price_json` are the JSON texts of the
+    `pricing` entries, null when absent; `badge` is 0 or 1. The outer `old_price` is
+    `outer_old_price_json` when given (a stored row keeps it apart from `pricing`), else the
+    pricing entry; null gives an explicit JSON null."""
     price, old = col(price_json), col(old_price_json)
+    outer = old if outer_old_price_json is None else col(outer_old_price_json)
     pricing = F.concat_ws(
         ", ",
         F.when(old.isNotNull(), F.concat(F.lit('"old_price": '), old)),
@@ -33,7 +40,7 @@ def watched_state_text(
         F.lit('{"uid": '),
         json_string(uid),
         F.lit(', "watched": {"old_price": '),
-        F.coalesce(old, F.lit("null")),
+        F.coalesce(outer, F.lit("null")),
         F.lit(', "price_reduction_badge": '),
         col(badge).cast("string"),
         F.lit(', "pricing": {'),
@@ -43,7 +50,11 @@ def watched_state_text(
 
 
 def fingerprint(
-    uid: str | Column, price_json: str | Column, old_price_json: str | Column, badge: str | Column
+    uid: str | Column,
+    price_json: str | Column,
+    old_price_json: str | Column,
+    badge: str | Column,
+    outer_old_price_json: str | Column | None = None,
 ) -> Column:
     """Lower-case SHA-256 hex of `watched_state_text`."""
-    return F.sha2(watched_state_text(uid, price_json, old_price_json, badge), 256)
+    return F.sha2(watched_state_text(uid, price_json, old_price_json, badge, outer_old_price_json), 256)

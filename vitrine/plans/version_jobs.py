@@ -173,3 +173,93 @@ def type_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
         V.int_text("garage_spaces").alias("garage_spaces"),
         F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz").alias("listed_at"),
     )
+
+
+def recomputed_fingerprint(catalog: DataFrame) -> DataFrame:
+    """Each stored version with its fingerprint recomputed from its stored watched fields: the
+    entries of the stored `pricing` JSON with their JSON types, `old_price` as a JSON string (null
+    when null) and `price_reduction_badge`."""
+    price_j, old_j = C.stored_price()
+    outer_old = F.when(F.col("old_price").isNotNull(), V.json_string("old_price"))
+    return catalog.withColumn(
+        "recomputed", fingerprint("uid", price_j, old_j, F.coalesce("price_reduction_badge", F.lit(0)), outer_old)
+    )
+
+
+def fingerprint_checks(catalog: DataFrame) -> DataFrame:
+    """Per stored row: recomputed fingerprint, whether it matches the stored one, and whether the
+    same uid's preceding row by (scraped_date, id) has the same stored fingerprint (a version
+    that should not have been stored). The previous-row lookup is split by day so that the
+    shared '' uid of id-less listings does not land in one task."""
+    checked = recomputed_fingerprint(catalog).select(
+        "id", "uid", "scraped_date", FP, "recomputed", (F.col("recomputed") == F.col(FP)).alias("matches")
+    )
+    seq = ordered_neighbours(checked, ["uid"], VS.STORED_ORDER, [FP], time_bucket("scraped_date", "day"), "prev_")
+    return seq.select(
+        "id", "uid", FP, "recomputed", "matches",
+        F.coalesce(F.col(f"prev_{FP}") == F.col(FP), F.lit(False)).alias("repeats_previous"),
+    )
+
+
+def validate_catalog_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recompute every stored fingerprint; rows that fail (mismatch or unchanged repeat) are also
+    written to their own report."""
+    checks = fingerprint_checks(C.tables(spark, sf_dir).catalog_data)
+    out = C.work_dir(spark, "validate_catalog_fingerprints")
+    sinks.write_parquet(checks, f"{out}/checks")
+    done = sinks.read_parquet(spark, f"{out}/checks")
+    sinks.write_parquet(done.filter(~F.col("matches") | F.col("repeats_previous")), f"{out}/failures")
+    return done.select("id", "recomputed", "matches", "repeats_previous")
+
+
+NESTED_COLUMNS = {
+    "catalog_data": [("pricing", "object"), ("characteristics", CHARACTERISTICS_TYPE), ("details", DETAILS_TYPE),
+                     ("badges", BADGES_TYPE)],
+    "ad_data": [("pricing", "object"), ("characteristics", CHARACTERISTICS_TYPE), ("details", DETAILS_TYPE)],
+}
+
+
+def _typed(text, kind: str):
+    """Stored JSON text as the typed value the jobs use; `pricing` keeps each value's JSON type."""
+    if kind == "object":
+        return F.from_json(text, "map<string, variant>")
+    return F.from_json(text, kind)
+
+
+def _entries(text):
+    """Top-level keys or elements of a JSON text; null for null."""
+    v = F.try_parse_json(text)
+    sch = F.schema_of_variant(v)
+    return (
+        F.when(sch.startswith("OBJECT"), F.size(F.from_json(text, "map<string, string>")))
+        .when(sch.startswith("ARRAY"), F.size(F.from_json(text, "array<string>")))
+    ).cast("int")
+
+
+def serialize_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parse every nested JSON column of the stored tables into its typed form, write it back as
+    JSON text and check that the text parses to the same value (key order and white space may
+    differ; non-ASCII stays unescaped). One row per stored row and column."""
+    t = C.tables(spark, sf_dir)
+    parts = []
+    for table_name, df in (("catalog_data", t.catalog_data), ("ad_data", t.ad_data)):
+        checks = []
+        for column, kind in NESTED_COLUMNS[table_name]:
+            text = F.col(column)
+            rewritten = F.to_json(_typed(text, kind))
+            same = F.to_json(F.try_parse_json(text)) == F.to_json(F.try_parse_json(rewritten))
+            checks.append(
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    _entries(text).alias("entries"),
+                    F.when(text.isNull(), rewritten.isNull()).otherwise(F.coalesce(same, F.lit(False)))
+                    .alias("round_trip_equal"),
+                )
+            )
+        # One scan per table; each stored row yields one row per nested column.
+        parts.append(
+            df.select(F.lit(table_name).alias("table_name"), "id", F.explode(F.array(*checks)).alias("c")).select(
+                "table_name", "id", "c.column_name", "c.entries", "c.round_trip_equal"
+            )
+        )
+    return parts[0].unionByName(parts[1])
