@@ -15,6 +15,7 @@ from vitrine.functions import values as V
 from vitrine.operators import extract as X
 from vitrine.operators import versions as VS
 from vitrine.operators.graph import connected_components, follow_links
+from vitrine.operators.similarity import shingle_sets, similar_pairs
 from vitrine.operators.stats import exact_quantiles, forward_fill
 from vitrine.operators.sequence import ordered_neighbours, time_bucket
 from vitrine.plans import common as C
@@ -508,28 +509,11 @@ def latest_descriptions(t: Tables) -> DataFrame:
 
 
 def near_duplicate_descriptions(
-    spark: SparkSession, sf_dir: str, shingle: int = 5, threshold: float = 0.7, tables: int = 12
+    spark: SparkSession, sf_dir: str, shingle: int = 5, threshold: float = 0.7
 ) -> DataFrame:
-    """Pairs of listings whose latest descriptions are nearly the same: MinHash LSH over word
-    5-shingles proposes candidates, and the exact Jaccard similarity of the shingle sets decides."""
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    docs = latest_descriptions(C.tables(spark, sf_dir)).withColumn("words", F.split("text", " "))
-    docs = docs.filter(F.size("words") >= shingle).withColumn(
-        "shingles",
-        F.array_distinct(
-            F.transform(
-                F.sequence(F.lit(0), F.size("words") - shingle),
-                lambda i: F.array_join(F.slice("words", i + 1, shingle), " "),
-            )
-        ),
-    )
-    tf = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 22, binary=True)
-    vec = tf.transform(docs.select("code", "shingles"))
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=17).fit(vec)
-    pairs = model.approxSimilarityJoin(vec, vec, 1.0 - threshold + 0.05, distCol="dist").select(
-        F.col("datasetA.code").alias("code_a"), F.col("datasetB.code").alias("code_b"),
-        F.col("datasetA.shingles").alias("sa"), F.col("datasetB.shingles").alias("sb"),
-    ).filter(F.col("code_a") < F.col("code_b"))
-    sim = (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).cast("double")
-    return pairs.select("code_a", "code_b", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
+    """Pairs of listings whose latest descriptions are nearly the same: exact Jaccard similarity
+    of their word 5-shingle sets, every pair at or above `threshold` (see `similarity`)."""
+    docs = latest_descriptions(C.tables(spark, sf_dir))
+    sets = C.materialize(spark, shingle_sets(docs, "code", "text", shingle), "description_shingles")
+    pairs = similar_pairs(sets, threshold)
+    return pairs.select(F.col("key_a").alias("code_a"), F.col("key_b").alias("code_b"), "similarity")

@@ -58,6 +58,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/vitrine/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
+
+    Used where a result feeds several branches of a plan: each branch then scans the written
+    files instead of recomputing (and re-parsing pages for) the whole lineage, and a lost
+    executor only costs the tasks of the stage it was running.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def distinct_pages(t: Tables) -> DataFrame:
     """Page metadata, one row per page_id, with the body's length in characters and bytes."""
     p = t.pages

@@ -20,9 +20,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than there are cores.
+
+    Parsing page bodies is the costly step, and a table written as one large row group is read by
+    a single task. Only then is it redistributed (round robin, before any parsing); a table stored
+    in many files or row groups, the normal case at scale, is returned unchanged, so its bodies
+    never cross a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Fetched pages (one row per delivery; a redelivered page repeats its row)."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+    return spread(spark, spark.read.schema(PAGE_SCHEMA).parquet(path))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
