@@ -263,3 +263,114 @@ def serialize_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect) for the jobs above over the stored tables, registered as views
+# named after them. The test suite checks each job against its statement.
+
+LATEST_VERSIONS_SQL = """
+SELECT uid, id, watched_state_fingerprint, scraped_date, versions
+FROM (
+  SELECT uid, id, watched_state_fingerprint, scraped_date,
+         count(*) OVER (PARTITION BY uid) AS versions,
+         row_number() OVER (PARTITION BY uid ORDER BY scraped_date DESC, id DESC) AS rn
+  FROM catalog_data
+) WHERE rn = 1
+"""
+
+NUMBER_VERSIONS_SQL = """
+SELECT id, uid, CAST(row_number() OVER w AS INTEGER) AS version_no,
+       row_number() OVER w = count(*) OVER (PARTITION BY uid) AS is_latest
+FROM catalog_data
+WINDOW w AS (PARTITION BY uid ORDER BY scraped_date, id)
+"""
+
+MARK_SCRAPED_SQL = """
+WITH first_seen AS (
+  SELECT code, min(scraped_date) AS first_seen FROM catalog_data WHERE code <> '' GROUP BY code
+), last_fetch AS (
+  SELECT code, max(scraped_date) AS f FROM ad_data WHERE code <> '' GROUP BY code
+), counting AS (
+  SELECT s.code, CASE WHEN l.f >= s.first_seen THEN l.f END AS f
+  FROM first_seen s LEFT JOIN last_fetch l ON s.code = l.code
+)
+SELECT c.id, c.code,
+       CAST(CASE WHEN c.code = '' THEN c.url_is_scraped
+                 WHEN c.url_is_scraped = 1 OR k.f IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS url_is_scraped,
+       CASE WHEN c.code = '' THEN c.url_scraped_date ELSE greatest(c.url_scraped_date, k.f) END AS url_scraped_date
+FROM catalog_data c LEFT JOIN counting k ON c.code = k.code
+"""
+
+PENDING_DETAILS_SQL = f"""
+WITH m AS ({MARK_SCRAPED_SQL})
+SELECT c.id, c.url, c.watched_state_fingerprint, c.scraped_date
+FROM catalog_data c JOIN m ON c.id = m.id
+WHERE m.url_is_scraped = 0
+"""
+
+JOIN_VERSIONS_DETAILS_SQL = """
+WITH best AS (
+  SELECT watched_state_fingerprint, id AS detail_id, scraped_date AS detail_scraped_date, title AS detail_title
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY watched_state_fingerprint ORDER BY scraped_date DESC, id DESC) AS rn
+    FROM ad_data WHERE code <> '' AND watched_state_fingerprint IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT c.id, c.uid, c.watched_state_fingerprint, b.detail_id, b.detail_scraped_date, b.detail_title
+FROM catalog_data c LEFT JOIN best b ON c.watched_state_fingerprint = b.watched_state_fingerprint
+"""
+
+DETAIL_WORKLIST_SQL = f"""
+WITH m AS ({MARK_SCRAPED_SQL}),
+pending AS (
+  SELECT c.* FROM catalog_data c JOIN m ON c.id = m.id WHERE m.url_is_scraped = 0 AND c.url <> ''
+)
+SELECT url AS request_url, watched_state_fingerprint, id AS source_id
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_date, id) AS rn FROM pending)
+WHERE rn = 1
+"""
+
+START_LIST_REQUESTS_SQL = r"""
+WITH items AS (
+  SELECT run_id, spider,
+         unnest(string_split(start_urls, ',')) AS item,
+         unnest(generate_series(0, len(string_split(start_urls, ',')) - 1)) AS item_no
+  FROM start_lists
+), cleaned AS (
+  SELECT run_id, spider, item_no,
+         CASE WHEN spider = 'ad' THEN regexp_replace(item, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')
+              ELSE item END AS request_url
+  FROM items
+)
+SELECT run_id, spider, request_url, CAST(min(item_no) AS INTEGER) AS item_no
+FROM cleaned
+WHERE spider <> 'ad' OR request_url <> ''
+GROUP BY run_id, spider, request_url
+"""
+
+_MONEY_TEXT = r"""TRY_CAST(replace(replace(NULLIF(regexp_extract({x}, '[0-9][0-9.]*(,[0-9]+)?', 0), ''), '.', ''), ',', '.')
+                 AS DECIMAL(14,2))"""
+_MONEY_JSON = (
+    "CASE WHEN json_type(pricing, '$.{k}') = 'VARCHAR' THEN "
+    + _MONEY_TEXT.format(x="json_extract_string(pricing, '$.{k}')")
+    + " WHEN json_type(pricing, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN TRY_CAST(json_extract_string(pricing, '$.{k}') AS DECIMAL(14,2)) END"
+)
+_STRIPPED = r"regexp_replace({x}, '^[\s\p{{Z}}\x{{85}}]+|[\s\p{{Z}}\x{{85}}]+$', '', 'g')"
+_INT_TEXT = (
+    "CASE WHEN regexp_matches(" + _STRIPPED + ", '^-?[0-9]+$') THEN TRY_CAST(" + _STRIPPED + " AS INTEGER) END"
+)
+
+TYPE_COLUMNS_SQL = f"""
+SELECT id,
+       {_MONEY_JSON.format(k="price")} AS price,
+       coalesce({_MONEY_JSON.format(k="old_price")}, {_MONEY_TEXT.format(x="old_price")}) AS old_price,
+       {_MONEY_TEXT.format(x="condominio")} AS condominio,
+       {_MONEY_TEXT.format(x="iptu")} AS iptu,
+       TRY_CAST(NULLIF(regexp_extract({_STRIPPED.format(x="size")}, '^([0-9]+)', 1), '') AS INTEGER) AS size_m2,
+       {_INT_TEXT.format(x="rooms")} AS rooms,
+       {_INT_TEXT.format(x="bathrooms")} AS bathrooms,
+       {_INT_TEXT.format(x="garage_spaces")} AS garage_spaces,
+       try_strptime(date, '%Y-%m-%dT%H:%M:%S') AS listed_at
+FROM catalog_data
+"""
