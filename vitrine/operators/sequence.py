@@ -63,7 +63,10 @@ def ordered_neighbours(
             F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
         )
     )
-    joined = staged.join(summaries, [*keys, "_split"], "inner")
+    # Null-safe on the keys, so that rows whose key is null keep their group like in a window.
+    summaries = summaries.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_split", "_before", "_offset", "_total")
+    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys] + [staged["_split"].eqNullSafe(summaries["_split"])]
+    joined = staged.join(summaries, cond, "inner").drop(summaries["_split"])
     prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
     out = joined.withColumn("_p", prev)
     out = out.select(

@@ -25,15 +25,20 @@ def shingle_sets(docs: DataFrame, key: str, text: str, width: int = 5) -> DataFr
     # again for every shingle position.
     split = docs.select(F.col(key).alias("key"), F.split(F.col(text), " ").alias("words"))
     words = F.col("words")
-    toks = F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - width),
-            lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, width), " ")),
-        )
+    # Guarded inside the expression, not only by the filter: Spark may evaluate the projection
+    # before the filter, and a text shorter than `width` has no valid shingle start.
+    toks = F.when(
+        F.size(words) >= width,
+        F.array_distinct(
+            F.transform(
+                F.sequence(F.lit(0), F.size(words) - width),
+                lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, width), " ")),
+            )
+        ),
     )
     return (
-        split.filter(F.size(words) >= width)
-        .select("key", toks.alias("toks"))
+        split.select("key", toks.alias("toks"))
+        .filter(F.col("toks").isNotNull())
         .withColumn("n", F.size("toks"))
     )
 
