@@ -36,9 +36,11 @@ def shingle_sets(docs: DataFrame, key: str, text: str, width: int = 5) -> DataFr
             )
         ),
     )
+    # Filter on the word count, not on `toks`: a filter is pushed below the projection, and one
+    # on `toks` would carry the whole shingle expression (with its split inlined) into the scan.
     return (
-        split.select("key", toks.alias("toks"))
-        .filter(F.col("toks").isNotNull())
+        split.filter(F.size(words) >= width)
+        .select("key", toks.alias("toks"))
         .withColumn("n", F.size("toks"))
     )
 

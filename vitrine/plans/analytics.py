@@ -341,14 +341,24 @@ def normalise_title(titles):
     return titles.map(one)
 
 
-def relisted_pairs(t: Tables) -> DataFrame:
+REPOST_KEY = ["title_norm", "uf", "municipality", "neighbourhood", "size"]
+
+
+def repost_keys(t: Tables) -> DataFrame:
+    """Per uid (not ''): the normalised title, place and size of its latest catalog row, when all
+    are known and the title is not empty."""
     rows = latest_catalog_rows(t).withColumn("title_norm", normalise_title("title"))
-    key = ["title_norm", "uf", "municipality", "neighbourhood", "size"]
-    rows = rows.filter(
+    return rows.filter(
         F.col("title_norm").isNotNull() & (F.col("title_norm") != "")
         & F.col("uf").isNotNull() & F.col("municipality").isNotNull()
         & F.col("neighbourhood").isNotNull() & F.col("size").isNotNull()
-    ).select("uid", *key)
+    ).select("uid", *REPOST_KEY)
+
+
+def relisted_pairs(t: Tables) -> DataFrame:
+    """Every pair of uids with the same re-post key (the report lists pairs by definition)."""
+    key = REPOST_KEY
+    rows = repost_keys(t)
     a = rows.select(F.col("uid").alias("uid_a"), *key)
     b = rows.select(F.col("uid").alias("uid_b"), *key)
     return a.join(b, key, "inner").filter(F.col("uid_a") < F.col("uid_b")).select("uid_a", "uid_b", "title_norm", "municipality")
@@ -370,7 +380,12 @@ def listing_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Each URL group is linked as a star around its smallest uid: same components, linear edges.
     hub = by_url.groupBy("url").agg(F.min("uid").alias("hub"))
     url_edges = by_url.join(hub, "url").filter(F.col("uid") != F.col("hub")).select(F.col("uid").alias("src"), F.col("hub").alias("dst"))
-    pair_edges = relisted_pairs(t).select(F.col("uid_b").alias("src"), F.col("uid_a").alias("dst"))
+    # Re-post groups are linked the same way, so a large group adds edges linearly, not pairwise.
+    reposts = repost_keys(t)
+    repost_hub = reposts.groupBy(*REPOST_KEY).agg(F.min("uid").alias("hub"))
+    pair_edges = reposts.join(repost_hub, REPOST_KEY).filter(F.col("uid") != F.col("hub")).select(
+        F.col("uid").alias("src"), F.col("hub").alias("dst")
+    )
     labels = connected_components(spark, nodes.withColumnRenamed("uid", "node"), url_edges.unionByName(pair_edges))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").filter(F.col("cluster_size") >= 2).select(
