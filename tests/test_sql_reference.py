@@ -22,11 +22,14 @@ CASES = {
     "detail_worklist": (VJ.detail_worklist, VJ.DETAIL_WORKLIST_SQL),
     "start_list_requests": (VJ.start_list_requests, VJ.START_LIST_REQUESTS_SQL),
     "type_columns": (VJ.type_columns, VJ.TYPE_COLUMNS_SQL),
+    "version_refetch_candidates": (VJ.version_refetch_candidates, VJ.VERSION_REFETCH_CANDIDATES_SQL),
 }
 
 
 def normalise(value):
-    """Compare timestamps as naive UTC and decimals by value."""
+    """Compare timestamps as naive UTC, decimals by value and doubles to 9 significant digits."""
+    if isinstance(value, float):
+        return float(f"{value:.9g}")
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, decimal.Decimal):

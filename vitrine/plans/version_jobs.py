@@ -265,6 +265,37 @@ def serialize_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def version_refetch_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings whose newest stored version has no successful detail fetch for its own price
+    state. A price change never triggers a new detail fetch, so these are the listings whose
+    detail page is out of date. Per such uid (not ''): the newest version's id, fingerprint and
+    typed price, the typed price of the uid's newest version that does have a fetch
+    (`fetched_price`, null when none) and the change between them in percent."""
+    t = C.tables(spark, sf_dir)
+    price_j, _ = C.stored_price()
+    versions = t.catalog_data.filter(F.col("uid") != "").select(
+        "uid", "id", "scraped_date", FP, V.money_from_json(price_j).alias("price")
+    )
+    fetched = (
+        t.ad_data.filter((F.col("code") != "") & F.col(FP).isNotNull()).select(FP).distinct()
+        .withColumn("_fetched", F.lit(True))
+    )
+    tagged = versions.join(fetched, FP, "left").withColumn("_fetched", F.coalesce("_fetched", F.lit(False)))
+    order = F.struct(*VS.STORED_ORDER)
+    per_uid = tagged.groupBy("uid").agg(
+        F.max_by(F.struct("id", FP, "price", "_fetched"), order).alias("_n"),
+        F.max_by(F.col("price"), F.when(F.col("_fetched"), order)).alias("fetched_price"),
+    )
+    stale = per_uid.filter(~F.col("_n._fetched"))
+    return stale.select(
+        "uid", F.col("_n.id").alias("id"), F.col(f"_n.{FP}").alias(FP), F.col("_n.price").alias("price"),
+        "fetched_price",
+        (F.lit(100.0) * (F.col("_n.price").cast("double") / F.col("fetched_price").cast("double") - 1)).alias(
+            "change_pct"
+        ),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the jobs above over the stored tables, registered as views
 # named after them. The test suite checks each job against its statement.
 
@@ -374,3 +405,28 @@ SELECT id,
        try_strptime(date, '%Y-%m-%dT%H:%M:%S') AS listed_at
 FROM catalog_data
 """
+
+VERSION_REFETCH_CANDIDATES_SQL = f"""
+WITH fetched AS (
+  SELECT DISTINCT watched_state_fingerprint FROM ad_data
+  WHERE code <> '' AND watched_state_fingerprint IS NOT NULL
+), v AS (
+  SELECT c.uid, c.id, c.scraped_date, c.watched_state_fingerprint,
+         {_MONEY_JSON.format(k="price")} AS price,
+         f.watched_state_fingerprint IS NOT NULL AS is_fetched
+  FROM catalog_data c LEFT JOIN fetched f ON c.watched_state_fingerprint = f.watched_state_fingerprint
+  WHERE c.uid <> ''
+), newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY scraped_date DESC, id DESC) AS rn FROM v
+  ) WHERE rn = 1 AND NOT is_fetched
+), newest_fetched AS (
+  SELECT uid, price AS fetched_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY scraped_date DESC, id DESC) AS rn
+    FROM v WHERE is_fetched
+  ) WHERE rn = 1
+)
+SELECT n.uid, n.id, n.watched_state_fingerprint, n.price, f.fetched_price,
+       100.0 * (CAST(n.price AS DOUBLE) / CAST(f.fetched_price AS DOUBLE) - 1) AS change_pct
+FROM newest n LEFT JOIN newest_fetched f ON n.uid = f.uid
+"""
