@@ -29,7 +29,9 @@ FP = "watched_state_fingerprint"
 
 
 def history(t: Tables) -> DataFrame:
-    return C.version_history(t)
+    """The version history, written once and read back: the price reports join it with itself,
+    and each copy would otherwise parse the pages and detect changes again."""
+    return C.materialize(t.spark, C.version_history(t), "version_history")
 
 
 def with_previous(h: DataFrame) -> DataFrame:
