@@ -23,6 +23,7 @@ CASES = {
     "start_list_requests": (VJ.start_list_requests, VJ.START_LIST_REQUESTS_SQL),
     "type_columns": (VJ.type_columns, VJ.TYPE_COLUMNS_SQL),
     "version_refetch_candidates": (VJ.version_refetch_candidates, VJ.VERSION_REFETCH_CANDIDATES_SQL),
+    "validate_catalog_fingerprints": (VJ.validate_catalog_fingerprints, VJ.VALIDATE_CATALOG_FINGERPRINTS_SQL),
 }
 
 

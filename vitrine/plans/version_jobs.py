@@ -430,3 +430,25 @@ SELECT n.uid, n.id, n.watched_state_fingerprint, n.price, f.fetched_price,
        100.0 * (CAST(n.price AS DOUBLE) / CAST(f.fetched_price AS DOUBLE) - 1) AS change_pct
 FROM newest n LEFT JOIN newest_fetched f ON n.uid = f.uid
 """
+
+VALIDATE_CATALOG_FINGERPRINTS_SQL = """
+WITH r AS (
+  SELECT id, uid, scraped_date, watched_state_fingerprint,
+         sha256(
+           '{"uid": ' || CAST(to_json(uid) AS VARCHAR)
+           || ', "watched": {"old_price": ' || coalesce(CAST(to_json(old_price) AS VARCHAR), 'null')
+           || ', "price_reduction_badge": ' || CAST(coalesce(price_reduction_badge, 0) AS VARCHAR)
+           || ', "pricing": {'
+           || concat_ws(', ',
+                CASE WHEN json_extract(pricing, '$.old_price') IS NOT NULL
+                     THEN '"old_price": ' || CAST(json_extract(pricing, '$.old_price') AS VARCHAR) END,
+                CASE WHEN json_extract(pricing, '$.price') IS NOT NULL
+                     THEN '"price": ' || CAST(json_extract(pricing, '$.price') AS VARCHAR) END)
+           || '}}}') AS recomputed
+  FROM catalog_data
+)
+SELECT id, recomputed, recomputed = watched_state_fingerprint AS matches,
+       coalesce(lag(watched_state_fingerprint) OVER (PARTITION BY uid ORDER BY scraped_date, id)
+                = watched_state_fingerprint, false) AS repeats_previous
+FROM r
+"""
