@@ -37,11 +37,19 @@ def municipality_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         ["uid"], VS.ENCOUNTER_ORDER, ["price"], time_bucket("fetched_at", "day"),
     )
     cut = F.col("price").isNotNull() & F.col("prev_price").isNotNull() & (F.col("price") < F.col("prev_price"))
-    return seq.groupBy("municipality").agg(
-        F.countDistinct("uid").alias("listings"),
-        F.count(F.lit(1)).alias("versions"),
-        F.countDistinct("uid", FP).alias("states"),
-        F.count_if(cut).alias("price_cuts"),
+    # Distinct counts by successive aggregation (state, then listing, then municipality): each
+    # level shuffles partial aggregates, where two countDistincts would expand every row first.
+    per_state = seq.groupBy("municipality", "uid", FP).agg(
+        F.count(F.lit(1)).alias("versions"), F.count_if(cut).alias("price_cuts")
+    )
+    per_listing = per_state.groupBy("municipality", "uid").agg(
+        F.sum("versions").alias("versions"), F.count(F.lit(1)).alias("states"), F.sum("price_cuts").alias("price_cuts")
+    )
+    return per_listing.groupBy("municipality").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum("versions").cast("bigint").alias("versions"),
+        F.sum("states").cast("bigint").alias("states"),
+        F.sum("price_cuts").cast("bigint").alias("price_cuts"),
     )
 
 
