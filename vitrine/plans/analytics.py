@@ -454,7 +454,11 @@ def detail_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per municipality, the share of listings whose detail page was fetched successfully."""
     t = C.tables(spark, sf_dir)
     new = C.new_versions(t, with_status=False).filter(F.col("uid") != "")
-    n_loc = new.groupBy("uid").agg(F.max_by("municipality", "version_no").alias("municipality"))
+    # One row per listing, used by both branches below: written once instead of detecting
+    # changes twice.
+    n_loc = C.materialize(
+        spark, new.groupBy("uid").agg(F.max_by("municipality", "version_no").alias("municipality")), "new_locations"
+    )
     s_loc = t.catalog_data.filter(F.col("uid") != "").groupBy("uid").agg(
         F.max_by("municipality", F.struct(*VS.STORED_ORDER)).alias("municipality")
     )

@@ -136,7 +136,8 @@ def listing_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current state of every listing: latest fingerprint and price, version count, last sighting
     and scrape status."""
     t = C.tables(spark, sf_dir)
-    enc = C.encounters(t)
+    # The encounters feed both the change detection and the last sighting: parse pages once.
+    enc = C.materialize(spark, C.encounters(t), "encounters")
     new = C.new_versions(t, enc=enc)
     stored = C.marked_catalog(t).filter(F.col("uid") != "")
     price_j, _ = C.stored_price()
