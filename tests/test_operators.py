@@ -92,3 +92,52 @@ def test_change_detection_is_consecutive(spark):
     numbered = VS.number_new_versions(kept, seed)
     got = sorted((r.uid, r.page_id, r.version_no) for r in numbered.collect())
     assert got == [("u1", 2, 4), ("u1", 4, 5), ("u2", 10, 1)]
+
+
+def test_change_detection_random_against_python(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(800):
+        uid = "hot" if rnd.random() < 0.4 else f"u{rnd.randrange(12)}"
+        rows.append((uid, i, rnd.randrange(3), rnd.choice("ABC"), rnd.randrange(0, 200)))
+    enc = spark.createDataFrame(rows, "uid string, page_id long, pos int, watched_state_fingerprint string, h long")
+    enc = enc.withColumn("fetched_at", F.timestamp_seconds(F.col("h") * 1800)).drop("h")
+    seed_rows = [("hot", "B", 1, None, 5), ("u3", "C", 0, None, 2)]
+    seed = spark.createDataFrame(seed_rows, "uid string, stored_fingerprint string, stored_is_scraped int, "
+                                            "stored_scraped_date timestamp, stored_versions long")
+    got = sorted(
+        (r.uid, r.page_id, r.pos, r.version_no)
+        for r in VS.number_new_versions(VS.detect_changes(enc, seed), seed).collect()
+    )
+    # Brute force: sort each uid's encounters by (fetched_at, page_id, pos) and walk them.
+    stored = {u: (fp, n) for u, fp, _, _, n in seed_rows}
+    by_uid = {}
+    for uid, page_id, pos, fp, h in rows:
+        by_uid.setdefault(uid, []).append((h * 1800, page_id, pos, fp))
+    want = []
+    for uid, items in by_uid.items():
+        last, count = stored.get(uid, (None, 0))
+        for _, page_id, pos, fp in sorted(items):
+            if fp != last:
+                count += 1
+                want.append((uid, page_id, pos, count))
+            last = fp
+    assert got == sorted(want)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from vitrine.operators.stats import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", None]), float(rnd.randrange(30))) for _ in range(500)]
+    rows += [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p25, r.p50, r.p75) for r in exact_quantiles(df, ["g"], "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()}
+    for g in ["a", "b", None, "c"]:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        want = (len(vals), *[float(np.percentile(vals, q, method="linear")) for q in (25, 50, 75)])
+        assert got[g][0] == want[0]
+        assert all(abs(x - y) < 1e-9 for x, y in zip(got[g][1:], want[1:]))
+    assert "d" not in got or got["d"][0] == 0
