@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import read, residue, written
 from vitrine.llm.text import affix_hash, mix, slices, sums, words
 
-CLASSES, SINGLE = 64, 32
+CLASSES, SINGLE = 32, 12
 BUCKETS = 4096
 ROUNDS = 3
 #: Words with at least this share of all tokens are sent to every task: at most its inverse in number.
@@ -104,7 +104,7 @@ def _features(t: Tokens, classes: np.ndarray) -> np.ndarray:
 
     kind = classes.astype(np.uint64)
     one, two = back(t.hash, 1), back(t.hash, 2)
-    hashed = [one, one * _STEP + two, two + np.uint64(5), back(t.tail, 1) + back(kind, 2), back(kind, 1) * np.uint64(64) + back(kind, 3)]
+    hashed = [one, one * _STEP + two, two + np.uint64(5), back(t.tail, 1) + back(kind, 2), back(kind, 1) * np.uint64(CLASSES) + back(kind, 3)]
     return np.stack([(mix(h + np.uint64(i << 20)) % np.uint64(BUCKETS)).astype(np.int64) for i, h in enumerate(hashed)])
 
 
@@ -124,14 +124,12 @@ def descend(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes
         gap /= -gap.sum(axis=1, keepdims=True)
         gap[np.arange(len(truth)), truth] += 1
         flat = part.ravel()
-        order = np.argsort(flat, kind="stable")
-        ordered = flat[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        grad = np.add.reduceat(gap[order % part.shape[1]], first, axis=0)
-        rows = ordered[first]
-        grad /= np.sqrt(np.diff(np.append(first, len(ordered))))[:, None].astype(np.float32)
-        seen[rows] += grad**2
-        weights[rows] += np.float32(rate) * grad / np.sqrt(seen[rows])
+        grad = np.empty_like(weights)
+        for i, column in enumerate(gap.T.astype(np.float64)):
+            grad[:, i] = np.bincount(flat, np.tile(column, len(part)), BUCKETS)
+        grad /= np.sqrt(np.maximum(np.bincount(flat, minlength=BUCKETS), 1))[:, None].astype(np.float32)
+        seen += grad**2
+        weights += np.float32(rate) * grad / np.sqrt(seen)
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -215,7 +213,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
     rows = docs.select(F.col(key).alias("key"), "text")
     kind = rows.schema["key"].dataType.simpleString()
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         chance = np.log10(m.count + 1.0)
         total = np.log10(m.total)
@@ -235,30 +233,29 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
                 hit = found >= 0
                 by_count = np.zeros(len(classes))
                 by_count[hit] = chance[found[hit]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(np.bincount(t.doc, minlength=n)),
-                        pa.array(np.bincount(t.doc[hit], minlength=n)),
-                        pa.array(sums(by_count, t.doc, n)),
-                        pa.array(sums(gain, t.doc, n)),
-                    ],
-                    ["key", "n_tokens", "n_known", "by_count", "by_class"],
-                )
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in batches:
-            for part, column in slices(batch):
-                t = tokens(column)
-                rest = np.flatnonzero(_find(t, m) < 0)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(t.doc[rest])), pa.array(t.hash[rest].view(np.int64))], ["key", "hash"])
+                rest = np.flatnonzero(~hit)
+                none = np.zeros(len(rest))
+                # A text's own row has a hash too, so that such rows are spread over the join's tasks.
+                own = mix(np.arange(n, dtype=np.uint64) + t.hash[np.searchsorted(t.doc, np.arange(n))])
+                keys = pa.concat_arrays([part.column(0), part.column(0).take(pa.array(t.doc[rest]))])
+                columns = [
+                    np.append(own, t.hash[rest]).view(np.int64),
+                    np.append(np.zeros(n, bool), np.ones(len(rest), bool)),
+                    np.append(np.bincount(t.doc, minlength=n), none.astype(np.int64)),
+                    np.append(np.bincount(t.doc[hit], minlength=n), none.astype(np.int64)),
+                    np.append(sums(by_count, t.doc, n), none),
+                    np.append(sums(gain, t.doc, n), none),
+                ]
+                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["key", "hash", "rare", "n_tokens", "n_known", "by_count", "by_class"])
 
     frequent = F.col("n") >= F.lit(model.tokens * FREQUENT)
-    looked_up = rows.mapInArrow(rare, f"key {kind}, hash long").join(counts.filter(~frequent).select("hash", "n"), "hash")
-    zero = F.lit(0).cast("long")
-    parts = rows.mapInArrow(known, f"key {kind}, n_tokens long, n_known long, by_count double, by_class double").unionByName(
-        looked_up.select("key", zero.alias("n_tokens"), F.lit(1).cast("long").alias("n_known"), F.log10(F.col("n") + 1.0).alias("by_count"), F.lit(0.0).alias("by_class"))
+    schema = f"key {kind}, hash long, rare boolean, n_tokens long, n_known long, by_count double, by_class double"
+    found = F.col("rare") & F.col("n").isNotNull()
+    parts = (
+        rows.mapInArrow(judge, schema)
+        .join(counts.filter(~frequent).select("hash", "n"), "hash", "left")
+        .withColumn("n_known", F.when(found, 1).otherwise(F.col("n_known")))
+        .withColumn("by_count", F.when(found, F.log10(F.col("n") + 1.0)).otherwise(F.col("by_count")))
     )
     summed = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "by_count", "by_class")])
     all_tokens = float(np.log10(model.tokens + model.types + 1))
