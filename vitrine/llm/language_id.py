@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import read, residue, sample_by_label
 from vitrine.llm.text import LOWER, Words, affix_hash, mix, slices, sums, text_column, words
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 16
 RUN, STEPS = 16, 64
 UNDETERMINED = "und"
 
@@ -119,7 +119,7 @@ def marginals(scores: np.ndarray, begins: np.ndarray, change: np.ndarray) -> np.
     return out.reshape(-1, k)[:n]
 
 
-def fit(texts: pa.Array, languages: list[str], rounds: int = 6, rate: float = 0.3, seed: int = 1) -> Crf:
+def fit(texts: pa.Array, languages: list[str], rounds: int = 4, rate: float = 0.3, seed: int = 1) -> Crf:
     """Fit on texts and their languages: gradient ascent (with per-weight steps) on the chains'
     likelihood, over runs of `RUN` words put together at random into chains of `STEPS` words."""
     labels = sorted(set(languages))
@@ -200,19 +200,22 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     return fit(table["text"], table["label"].to_pylist())
 
 
-def predict(docs: DataFrame, model: Crf, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Returns `key`, `lang_pred` and `score`: the language with the greatest share of the text's
-    words, each counted by its probabilities, and that share.
+def predict(docs: DataFrame, model: Crf, text: str = "text") -> DataFrame:
+    """`docs` with `lang_pred` and `score` in place of any columns of these names: the language with the
+    greatest share of the text's words, each counted by its probabilities, and that share.
 
     A text that is null or has no letter is `und` with score 0, and so is every text when the model
     knows no language. Repeated rows are judged each for itself; other columns don't matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names_in = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    rows = docs.select(*names_in)
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, lang_pred string, score double"
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            for part, column in slices(batch):
+            for part, column in slices(batch, text):
                 n = len(part)
                 letters = np.asarray(pc.match_substring_regex(column, r"\p{L}"))
                 w = words(column)
@@ -226,11 +229,9 @@ def predict(docs: DataFrame, model: Crf, key: str = "doc_id", text: str = "text"
                 best = share.argmax(axis=1)
                 names = [m.labels[b] if ok else UNDETERMINED for b, ok in zip(best, known, strict=True)]
                 score = np.where(known, np.clip(share[np.arange(n), best], 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names), pa.array(score)], ["key", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names), pa.array(score)], [*names_in, "lang_pred", "score"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(judge, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(judge, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,4 +239,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     held_out = residue("doc_id", 4) == 2
     model = train(docs.filter(~held_out))
-    return predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predict(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
