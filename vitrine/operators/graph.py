@@ -1,7 +1,8 @@
 """Graph jobs on DataFrames: connected components and following chains of links.
 
-Both iterate joins until a fixed point. Every round's result is checkpointed to the session's
-reliable checkpoint folder, so lineage stays short and a lost executor only redoes one round.
+Both repeat joins until nothing changes, in a number of rounds that grows with the logarithm of the
+graph's depth. Every round's result is checkpointed to the session's reliable checkpoint folder, so
+lineage stays short and a lost executor only redoes one round.
 """
 
 from __future__ import annotations
@@ -14,37 +15,55 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of each node to the least node among it and its neighbours: its larger
+    neighbours, or else itself and its smaller ones. `edges` has `src` > `dst`; so has the result."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) if larger else edges
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    least = least.select("src", F.least("src", "least").alias("least"))
+    near = both.join(least, "src")
+    if larger:
+        moved = near.filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    else:
+        moved = near.select(F.col("dst").alias("src"), F.col("least").alias("dst")).unionByName(
+            least.withColumnRenamed("least", "dst")
+        )
+    return moved.filter(F.col("src") > F.col("dst")).distinct()
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    `nodes` has column `node`, `edges` has `src`, `dst` (undirected). Min-label propagation:
-    each round every node takes the smallest label among itself and its neighbours.
+    `nodes` has column `node`, `edges` has `src`, `dst` (undirected, between such nodes). Links are
+    moved towards smaller nodes in alternating star steps until every component is a star around its
+    smallest node. A node with very many links is never gathered in one task: its least neighbour is
+    pre-aggregated, and the join on it can be split.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _cut(und.filter(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = _cut(offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") < F.col("_old"))
-        if changed.limit(1).count() == 0:
-            return best
-        labels = best
-    raise RuntimeError("connected components did not converge")
-
-
-def follow_links(spark: SparkSession, nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = _cut(links.filter(F.col("src") > F.col("dst")).distinct())
+    state = None
+    while True:
+        links = _cut(_star(_star(links, larger=True), larger=False))
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    found = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    return nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def follow_links(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For every node, the last node reached by following `links` (`src` -> `dst`, at most one
     per src) and the number of steps, by pointer jumping: each round doubles the distance covered.
-    Returns `node`, `end`, `steps`."""
+    Links that lead back to a node already passed are a cycle; its nodes, and those that lead into
+    it, have no last node and are left out. Returns `node`, `end`, `steps`."""
     state = nodes.select("node").distinct().join(links.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.coalesce("dst", "node").alias("end"), F.when(F.col("dst").isNotNull(), 1).otherwise(0).alias("steps"),
+        "node", F.coalesce("dst", "node").alias("end"), F.when(F.col("dst").isNotNull(), 1).otherwise(0).cast("long").alias("steps"),
         F.col("dst").isNotNull().alias("moving"),
     )
     state = _cut(state)
-    for _ in range(max_rounds):
-        if state.filter("moving").limit(1).count() == 0:
-            return state.select("node", "end", "steps")
+    total, reach = state.count(), 1
+    while state.filter("moving").limit(1).count() and reach <= total:
         nxt = state.select(F.col("node").alias("end"), F.col("end").alias("_end2"), F.col("steps").alias("_s2"),
                            F.col("moving").alias("_m2"))
         state = _cut(
@@ -55,4 +74,5 @@ def follow_links(spark: SparkSession, nodes: DataFrame, links: DataFrame, max_ro
                 (F.col("moving") & F.col("_m2")).alias("moving"),
             )
         )
-    raise RuntimeError("link chains did not end (cycle?)")
+        reach *= 2
+    return state.filter(~F.col("moving")).select("node", "end", "steps")
