@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
