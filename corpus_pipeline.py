@@ -21,7 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely well written and not toxic than anything less. The grades are
     learned from all documents with labels, whether or not they are among `docs`."""
-    grader = quality.train(quality.graded_labels(read(spark, folder, "documents"), read(spark, folder, "labels")))
+    grader = quality.train(read(spark, folder, "documents"), quality.label_grades(read(spark, folder, "labels")))
     return quality.grade_documents(docs, grader).filter(quality.good()).select(COLUMNS)
 
 

@@ -100,10 +100,15 @@ def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarra
     return Grader(weights.astype(np.float32), np.cumsum(np.append(raw[0], np.exp(raw[1:]))))
 
 
-def train(rated: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", per_grade: int = 2500) -> Grader:
-    """Fit on about `per_grade` texts of each grade (whole numbers from 0), chosen by a hash of `key`.
-    Their features are computed where they are read; only these come to the driver."""
-    rows = sample_by_label(rated.filter(F.col(text).isNotNull()), key, F.col(grade), per_grade)
+def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", per_grade: int = 2500) -> Grader:
+    """Fit on about `per_grade` texts of each grade, chosen by a hash of `key`. `ratings` has `key` and
+    `grade`, a whole number from 0; of several for one key the lowest counts, and nulls don't.
+
+    The ratings are sampled before they meet the texts, so the sample is small enough to be sent to
+    all tasks. Features are computed where the texts are read; only these come to the driver.
+    """
+    chosen = sample_by_label(ratings, key, F.col("grade"), per_grade).groupBy(key).agg(F.min("label").alias("grade"))
+    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(chosen), key)
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +120,7 @@ def train(rated: DataFrame, key: str = "doc_id", text: str = "text", grade: str
                 yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["grade", "bucket", "value"])
 
     table = (
-        rows.select(F.col("label").cast("int").alias("grade"), F.col(text).alias("text"))
+        rows.select(F.col("grade").cast("int"), F.col(text).alias("text"))
         .mapInArrow(sparse, "grade int, bucket array<int>, value array<float>")
         .toArrow()
         .combine_chunks()
@@ -151,12 +156,11 @@ def grade_documents(docs: DataFrame, grader: Grader, text: str = "text") -> Data
     return rows.mapInArrow(judge, schema)
 
 
-def graded_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their grade: poor writing, then well written but toxic, then good. Documents
-    without a full label are left out."""
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Labels as grades: poor writing, then well written but toxic, then good. An incomplete label has
+    no grade."""
     grade = F.when(F.col("quality") == 0, POOR).when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, GOOD)
-    known = labels.select("doc_id", grade.alias("grade")).filter(F.col("grade").isNotNull()).dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return labels.select("doc_id", F.when(F.col("quality").isNotNull(), grade).alias("grade"))
 
 
 def good(threshold: float = 0.5) -> Column:
@@ -168,7 +172,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade, chance of being at least acceptable and of being good, and the decision to
     keep, for every document."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    grader = train(graded_labels(docs, read(spark, folder, "labels")))
+    grader = train(docs, label_grades(read(spark, folder, "labels")))
     graded = grade_documents(docs, grader)
     return graded.select(
         "doc_id", "expected_grade", F.col("at_least")[0].alias("p_not_poor"), F.col("at_least")[1].alias("p_good"), good().alias("kept")
