@@ -61,9 +61,9 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(doc, np.arange(n)), np.append(bucket, length), np.append(value, np.full(n, 0.3))
 
 
-def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 12, rate: float = 0.5) -> Grader:
-    """Maximum likelihood by gradient ascent with per-weight steps, over batches of 256 texts.
-    `doc` must ascend. The thresholds are a first one plus positive gaps, so they stay in order."""
+def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 12, least_steps: int = 400, rate: float = 0.5) -> Grader:
+    """Maximum likelihood by gradient ascent with per-weight steps, over batches of 256 texts,
+    for so many rounds or, with few texts, steps. `doc` must ascend. The thresholds are a first one plus positive gaps, so they stay in order."""
     k = int(grade.max(initial=1))
     n = len(grade)
     share = [(np.count_nonzero(grade < g) + 1) / (n + 2) for g in range(1, k + 1)]
@@ -72,7 +72,7 @@ def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarra
     weights, seen, seen_raw = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), np.full(k, 1e-8)
     first = np.searchsorted(doc, np.arange(n + 1))
     random = np.random.default_rng(1)
-    for _ in range(rounds):
+    for _ in range(max(rounds, least_steps // max(1, n // 256))):
         for chosen in np.array_split(random.permutation(n), max(1, n // 256)):
             size = first[chosen + 1] - first[chosen]
             at = np.repeat(first[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
