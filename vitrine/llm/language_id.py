@@ -36,7 +36,7 @@ class Crf:
 
 
 def _buckets(h: np.ndarray) -> np.ndarray:
-    return (h % np.uint64(BUCKETS)).astype(np.int64)
+    return (h % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def _word_features(w: Words) -> np.ndarray:
@@ -48,9 +48,9 @@ def _word_features(w: Words) -> np.ndarray:
 def _inner_features(w: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the three-byte sequences within words, and the word that each belongs to."""
     low = LOWER[w.data].astype(np.uint64)
-    owner = np.repeat(np.arange(len(w.start)), np.maximum(w.end - w.start - 2, 0))
-    first = np.repeat(np.cumsum(np.maximum(w.end - w.start - 2, 0)) - np.maximum(w.end - w.start - 2, 0), np.maximum(w.end - w.start - 2, 0))
-    at = w.start[owner] + np.arange(len(owner)) - first
+    n = np.maximum(w.end - w.start - 2, 0)
+    owner = np.repeat(np.arange(len(n)), n)
+    at = np.repeat(w.start - np.cumsum(n) + n, n) + np.arange(len(owner))
     code = low[at] << np.uint64(16) | low[at + 1] << np.uint64(8) | low[at + 2] if len(at) else np.zeros(0, np.uint64)
     return _buckets(mix(code + np.uint64(1 << 40))), owner
 
@@ -192,7 +192,7 @@ def _pair_sums(scores: np.ndarray, begins: np.ndarray, change: np.ndarray) -> np
     return total
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", per_language: int = 600) -> Crf:
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", per_language: int = 300) -> Crf:
     """Fit on about `per_language` rows of each language, chosen by a hash of `key`; rows without a
     text or language are left out. These rows, and nothing else, come to the driver."""
     rows = sample_by_label(docs.filter(F.col(text).isNotNull()), key, F.col(language), per_language)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +62,16 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(doc, np.arange(n)), np.append(bucket, length), np.append(value, np.full(n, 0.3))
 
 
-def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 12, least_steps: int = 400, rate: float = 0.5) -> Grader:
+def fit(first: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 12, least_steps: int = 400, rate: float = 0.5) -> Grader:
     """Maximum likelihood by gradient ascent with per-weight steps, over batches of 256 texts,
-    for so many rounds or, with few texts, steps. `doc` must ascend. The thresholds are a first one plus positive gaps, so they stay in order."""
+    for so many rounds or, with few texts, steps. `first` has where each text's
+    features begin and the last ones end. The thresholds are a first one plus positive gaps, so they stay in order."""
     k = int(grade.max(initial=1))
     n = len(grade)
     share = [(np.count_nonzero(grade < g) + 1) / (n + 2) for g in range(1, k + 1)]
     start = np.log(share) - np.log1p(-np.array(share))
     raw = np.append(start[0], np.log(np.maximum(np.diff(start), 0.1)))
     weights, seen, seen_raw = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), np.full(k, 1e-8)
-    first = np.searchsorted(doc, np.arange(n + 1))
     random = np.random.default_rng(1)
     for _ in range(max(rounds, least_steps // max(1, n // 256))):
         for chosen in np.array_split(random.permutation(n), max(1, n // 256)):
@@ -100,7 +101,7 @@ def fit(doc: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarra
     return Grader(weights.astype(np.float32), np.cumsum(np.append(raw[0], np.exp(raw[1:]))))
 
 
-def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", per_grade: int = 2500) -> Grader:
+def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", per_grade: int = 2000) -> Grader:
     """Fit on about `per_grade` texts of each grade, chosen by a hash of `key`. `ratings` has `key` and
     `grade`, a whole number from 0; of several for one key the lowest counts, and nulls don't.
 
@@ -127,8 +128,8 @@ def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str =
     )
     grades = np.asarray(table["grade"], np.int64)
     bucket, value = table["bucket"].combine_chunks(), table["value"].combine_chunks()
-    doc = np.repeat(np.arange(len(grades)), np.asarray(pa.compute.list_value_length(bucket).fill_null(0), np.int64)) if len(grades) else grades
-    return fit(doc, np.asarray(bucket.flatten(), np.int64), np.asarray(value.flatten(), np.float64), grades)
+    first = np.append(0, np.cumsum(np.asarray(pc.list_value_length(bucket), np.int64)))
+    return fit(first, np.asarray(bucket.flatten()), np.asarray(value.flatten()), grades)
 
 
 def grade_documents(docs: DataFrame, grader: Grader, text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
-SLICE_BYTES = 3 << 19
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -96,6 +96,8 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
         yield batch.slice(first, last - first), column.slice(first, last - first)
         first = last
+    del column
+    pa.default_memory_pool().release_unused()
 
 
 def words(column: pa.Array) -> Words:
