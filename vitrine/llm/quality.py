@@ -62,13 +62,14 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(doc, np.arange(n)), np.append(bucket, length), np.append(value, np.full(n, 0.3))
 
 
-def fit(first: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, rounds: int = 12, least_steps: int = 400, rate: float = 0.5) -> Grader:
+def fit(first: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, times: np.ndarray, rounds: int = 20, least_steps: int = 400, rate: float = 0.5) -> Grader:
     """Maximum likelihood by gradient ascent with per-weight steps, over batches of 256 texts,
     for so many rounds or, with few texts, steps. `first` has where each text's
-    features begin and the last ones end. The thresholds are a first one plus positive gaps, so they stay in order."""
+    features begin and the last ones end; `times` says how many texts each stands for. The thresholds are a first one plus positive gaps, so they stay in order."""
     k = int(grade.max(initial=1))
     n = len(grade)
-    share = [(np.count_nonzero(grade < g) + 1) / (n + 2) for g in range(1, k + 1)]
+    weight = times / max(times.mean(), 1e-9) if n else times
+    share = [(weight[grade < g].sum() + 1) / (n + 2) for g in range(1, k + 1)]
     start = np.log(share) - np.log1p(-np.array(share))
     raw = np.append(start[0], np.log(np.maximum(np.diff(start), 0.1)))
     weights, seen, seen_raw = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), np.full(k, 1e-8)
@@ -85,6 +86,7 @@ def fit(first: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndar
             slope = edges * (1 - edges)
             rows, g = np.arange(len(chosen)), grade[chosen]
             chance = np.maximum(edges[rows, g + 1] - edges[rows, g], 1e-12)
+            chance = chance / weight[chosen]
             up = (slope[rows, g] - slope[rows, g + 1]) / chance
             by_threshold = np.zeros((len(chosen), k + 2))
             by_threshold[rows, g + 1] += slope[rows, g + 1] / chance
@@ -108,8 +110,8 @@ def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str =
     The ratings are sampled before they meet the texts, so the sample is small enough to be sent to
     all tasks. Features are computed where the texts are read; only these come to the driver.
     """
-    chosen = sample_by_label(ratings, key, F.col("grade"), per_grade).groupBy(key).agg(F.min("label").alias("grade"))
-    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(chosen), key)
+    chosen = sample_by_label(ratings, key, F.col("grade"), per_grade).groupBy(key).agg(F.min(F.struct(F.col("label").alias("grade"), "times")).alias("rating"))
+    rows = docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(chosen), key).select("rating.*", text)
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,18 +120,18 @@ def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str =
                 order = np.argsort(doc, kind="stable")
                 ends = np.searchsorted(doc[order], np.arange(len(part) + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (bucket.astype(np.int32), value.astype(np.float32))]
-                yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["grade", "bucket", "value"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], ["grade", "times", "bucket", "value"])
 
     table = (
-        rows.select(F.col("grade").cast("int"), F.col(text).alias("text"))
-        .mapInArrow(sparse, "grade int, bucket array<int>, value array<float>")
+        rows.select(F.col("grade").cast("int"), "times", F.col(text).alias("text"))
+        .mapInArrow(sparse, "grade int, times double, bucket array<int>, value array<float>")
         .toArrow()
         .combine_chunks()
     )
     grades = np.asarray(table["grade"], np.int64)
     bucket, value = table["bucket"].combine_chunks(), table["value"].combine_chunks()
     first = np.append(0, np.cumsum(np.asarray(pc.list_value_length(bucket), np.int64)))
-    return fit(first, np.asarray(bucket.flatten()), np.asarray(value.flatten()), grades)
+    return fit(first, np.asarray(bucket.flatten()), np.asarray(value.flatten()), grades, np.asarray(table["times"]))
 
 
 def grade_documents(docs: DataFrame, grader: Grader, text: str = "text") -> DataFrame:
