@@ -39,15 +39,14 @@ def test_batch_path_has_no_python_and_no_global_window(spark, folder, job):
 
 
 def shuffle_outputs(df) -> list[list[str]]:
-    """Output column names of every keyed shuffle in the physical plan. Round-robin exchanges
-    are left out: they only spread a scan stored in fewer splits than there are cores."""
+    """Output column names of every shuffle in the physical plan."""
     root = df._jdf.queryExecution().executedPlan()
     if root.nodeName() == "AdaptiveSparkPlan":
         root = root.executedPlan()
     found, stack = [], [root]
     while stack:
         node = stack.pop()
-        if node.nodeName() == "Exchange" and not node.outputPartitioning().toString().startswith("RoundRobin"):
+        if node.nodeName() == "Exchange":
             out = node.output()
             found.append([out.apply(i).name() for i in range(out.size())])
         children = node.children()

@@ -55,6 +55,13 @@ def or_else(*cols: str | Column) -> Column:
     return out
 
 
+def first_truthy(*variants: Column, default: Column | None = None) -> Column:
+    """Text of the first truthy VARIANT value, else `default` ('' when not given). The values' JSON
+    types count: the number 0 is falsy, the string "0" is not."""
+    texts = [F.when(truthy_variant(v), variant_text(v)) for v in variants]
+    return F.coalesce(*texts, F.lit("") if default is None else default)
+
+
 def truthy_or_null_json(j: str | Column) -> Column:
     """The JSON text when truthy, else null."""
     j = col(j)

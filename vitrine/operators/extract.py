@@ -20,7 +20,7 @@ CATALOG_BODY = r"(?s)" + CATALOG_TAG + r"(.*?)</(?i:script)"
 # Any script opening tag; quoted attribute values may contain '>'.
 SCRIPT_TAG = r"""<(?i:script)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 DETAIL_ID = r"""\s(?i:id)\s*=\s*["']initial-data["']"""
-DATA_JSON = r"""\s(?i:data-json)\s*=\s*"([^"]*)\""""
+DATA_JSON = r"""\s(?i:data-json)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 # HTML entities decoded in the detail attribute, '&amp;' last so that '&amp;quot;' stays '&quot;'.
 ENTITIES = [("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " ")]
@@ -45,9 +45,19 @@ FLAGS = [("professional_ad", "professionalAd"), *BADGES]
 DEFAULT_TZ = "America/Sao_Paulo"
 
 
+def _only_value(body: Column, ddl: str) -> Column:
+    """The text's JSON object, null unless the whole text is that one value. It is read as the only
+    element of an array, which any text after the value breaks, but for a closing bracket."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{ddl}>>")
+    return F.when((F.size(parsed) == 1) & F.rtrim(F.translate(body, "\t\r\n", "   ")).endswith("}"), F.get(parsed, F.lit(0)))
+
+
 def _is_json_text(body: Column) -> Column:
-    """True when text parses as JSON (objects with repeated keys included)."""
-    return F.try_parse_json(body).isNotNull() | F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON value (objects with repeated keys included): it then fits
+    both into an array and into an object."""
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(element, F.lit(False)) & member
 
 
 def catalog_pages(pages: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def catalog_pages(pages: DataFrame) -> DataFrame:
         F.octet_length("html").alias("html_bytes"),
         F.col("html").isNull().alias("_no_html"),
         body.alias("_body"),
-    ).withColumn("payload", F.from_json("_body", CATALOG_PAYLOAD_DDL)["props"]["pageProps"])
+    ).withColumn("payload", _only_value(F.col("_body"), CATALOG_PAYLOAD_DDL)["props"]["pageProps"])
     reason = (
         F.when(F.col("_no_html"), F.lit("no_html"))
         .when(F.col("_body").isNull(), F.lit("no_tag"))
@@ -110,7 +120,7 @@ def _uid(list_id: Column) -> Column:
 
 
 def listing_title(ad: Column) -> Column:
-    return V.or_else(ad["subject"], ad["title"], F.lit(""))
+    return V.first_truthy(ad["subject"], ad["title"])
 
 
 def with_identity(listings: DataFrame) -> DataFrame:
@@ -210,9 +220,9 @@ def project_catalog(listings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         *[c for c in listings.columns if c not in ("ad", "url")],
         F.col("url").alias("page_url"),
         F.col("uid").alias("code"),
-        V.or_else(ad["friendlyUrl"], ad["url"], F.lit("")).alias("url"),
+        V.first_truthy(ad["friendlyUrl"], ad["url"]).alias("url"),
         listing_time(ad, tz).alias("date"),
-        V.or_else(ad["location"], F.lit("")).alias("location"),
+        V.first_truthy(ad["location"]).alias("location"),
         loc["neighbourhood"].alias("neighbourhood"),
         loc["municipality"].alias("municipality"),
         loc["uf"].alias("uf"),
@@ -223,7 +233,7 @@ def project_catalog(listings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         residual_details(props, CATALOG_NOT_DETAILS).alias("details"),
         badges(ad).alias("badges"),
         *[promoted(props, n).alias(n) for n in CATALOG_PROMOTED],
-        V.or_else(ad["categoryName"], ad["category"]).alias("category_name"),
+        V.first_truthy(ad["categoryName"], default=V.variant_text(ad["category"])).alias("category_name"),
         *[V.flag(ad[key]).alias(name) for name, key in FLAGS],
         props.alias("properties"),
     )
@@ -255,12 +265,12 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     keeps `html_chars` / `html_bytes` and drops `html`."""
     tags = F.regexp_extract_all(F.coalesce(F.col("html"), F.lit("")), F.lit(SCRIPT_TAG), 0)
     tag = F.try_element_at(F.filter(tags, lambda t: t.rlike(DETAIL_ID)), F.lit(1))
-    raw = F.regexp_extract(tag, DATA_JSON, 1)
+    raw = F.concat(F.regexp_extract(tag, DATA_JSON, 1), F.regexp_extract(tag, DATA_JSON, 2))
     decoded = raw
     for entity, char in ENTITIES:
         decoded = F.replace(decoded, F.lit(entity), F.lit(char))
     decoded = F.replace(decoded, F.lit("&amp;"), F.lit("&"))
-    parsed = F.from_json(F.when(raw != "", decoded), DETAIL_PAYLOAD_DDL)["ad"]
+    parsed = _only_value(F.when(raw != "", decoded), DETAIL_PAYLOAD_DDL)["ad"]
     return pages.select(
         *[c for c in pages.columns if c != "html"],
         F.length("html").alias("html_chars"),
@@ -305,11 +315,11 @@ def project_details(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         *[c for c in parsed.columns if c not in ("ad", "url")],
         F.col("url").alias("page_url"),
-        V.or_else(ad["subject"], F.lit("")).alias("title"),
-        V.or_else(ad["description"], ad["body"], F.lit("")).alias("description"),
+        V.first_truthy(ad["subject"]).alias("title"),
+        V.first_truthy(ad["description"], ad["body"]).alias("description"),
         F.coalesce(ad["listId"], F.lit("")).alias("code"),
         F.when(V.truthy_variant(ad["listTime"]), V.variant_text(ad["listTime"])).otherwise(F.lit("")).alias("date"),
-        V.or_else(ad["canonicalUrl"], F.col("url")).alias("url"),
+        V.first_truthy(ad["canonicalUrl"], default=F.col("url")).alias("url"),
         F.when(has, breadcrumb(ad)).otherwise(F.lit("")).alias("breadcrumb"),
         price_json(ad).alias("price_json"),
         V.variant_json(ad["priceValue"]).alias("price_value_json"),
@@ -323,7 +333,7 @@ def project_details(parsed: DataFrame) -> DataFrame:
             F.create_map().cast("map<string,string>")
         ).alias("details"),
         *[promoted(props, n).alias(n) for n in DETAIL_PROMOTED],
-        V.or_else(loc["address"], F.lit("")).alias("street_address"),
+        V.first_truthy(loc["address"]).alias("street_address"),
         F.when(has, full_location(loc)).otherwise(F.lit("")).alias("full_location"),
         loc["neighbourhood"].alias("neighbourhood"),
         V.strip(loc["neighbourhoodId"]).try_cast("bigint").alias("neighbourhood_id"),

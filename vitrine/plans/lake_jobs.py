@@ -116,7 +116,7 @@ def silver_catalog_rows(t: Tables, new: DataFrame | None = None) -> DataFrame:
         "uid", "version_no", C.utc_date("scraped_date").alias("dt"), "page_id", F.col("pos").cast("int"), FP,
         V.money_from_json("price_json").alias("price"),
         V.money_from_json("old_price_json").alias("old_price"),
-        "municipality", "title", "scraped_date",
+        "municipality", "title", "scraped_date", "uf",
     )
 
 
@@ -124,8 +124,14 @@ def write_silver_catalog(rows: DataFrame, path: str, start: str | None = None) -
     """Full overwrite by default; with `start`, replace only the dt partitions from `start` on."""
     if start is None:
         sinks.write_parquet(rows, path, mode="overwrite", partition_by=["dt"])
-    else:
-        sinks.overwrite_partitions(rows.filter(F.col("dt") >= F.lit(start).cast("date")), path, ["dt"])
+        return
+    rows = rows.filter(F.col("dt") >= F.lit(start).cast("date"))
+    stored = rows.sparkSession.read.parquet(path).filter(F.col("dt") >= F.lit(start).cast("date"))
+    emptied = stored.select("dt").distinct().join(rows.select("dt").distinct(), "dt", "left_anti").collect()
+    sinks.overwrite_partitions(rows, path, ["dt"])
+    # Days of the range that have no rows any more keep a folder, with an empty file.
+    for day in emptied:
+        sinks.write_parquet(rows.drop("dt").limit(0), f"{path}/dt={day['dt']}", mode="overwrite")
 
 
 def read_silver_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -301,7 +307,9 @@ def rebuild_from(spark: SparkSession, t: Tables, path: str, start: str) -> None:
     """Rebuild the silver partitions from `start` on, seeded by the partitions before it."""
     before = read_silver_catalog(spark, path).filter(F.col("dt") < F.lit(start).cast("date"))
     seed = partial_seed(t, before)
-    enc = C.encounters(t).filter(C.utc_date("fetched_at") >= F.lit(start).cast("date"))
+    # Filtered on the pages themselves, so that older ones are neither read nor parsed.
+    first = int(dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc).timestamp())
+    enc = C.encounters(t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first)))))
     kept = VS.detect_changes(enc, seed)
     new = VS.number_new_versions(kept, seed).withColumn("scraped_date", F.col("fetched_at"))
     rows = silver_catalog_rows(t, new)
@@ -351,12 +359,13 @@ def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DEFAULT_EXPORT_SQL = """
-SELECT d.uf, d.municipality, count(*) AS states, sum(f.times_entered) AS versions,
+SELECT s.place.uf AS uf, s.place.municipality AS municipality, count(*) AS states, sum(f.times_entered) AS versions,
        avg(f.price) AS mean_first_price
 FROM fact_listing_versions f
-JOIN (SELECT DISTINCT uid, municipality FROM silver_catalog_events) s ON s.uid = f.uid
-LEFT JOIN (SELECT DISTINCT uf, municipality FROM dim_location) d ON d.municipality <=> s.municipality
-GROUP BY d.uf, d.municipality
+LEFT JOIN (
+  SELECT uid, max_by(struct(uf, municipality), version_no) AS place FROM silver_catalog_events GROUP BY uid
+) s ON s.uid = f.uid
+GROUP BY s.place.uf, s.place.municipality
 """
 
 

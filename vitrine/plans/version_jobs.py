@@ -132,6 +132,28 @@ def start_list_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def detail_crawl_start(spark: SparkSession, sf_dir: str, run_ids: list[str] | None = None) -> DataFrame:
+    """Detail requests with which the runs `run_ids` start: a run's seed URLs when its start lists
+    hold any, otherwise the whole queue of pending listings, never both. The default runs are the
+    first and the last in the start lists. The list is written for the fetcher and read back."""
+    lists = C.tables(spark, sf_dir).start_lists
+    if run_ids is None:
+        run_ids = sorted({r for r in lists.agg(F.min("run_id"), F.max("run_id")).first() if r is not None})
+    seeds = start_list_requests(spark, sf_dir).filter(
+        (F.col("spider") == "ad") & F.col("run_id").isin(run_ids) & (F.col("request_url") != "")
+    )
+    # At most one row for each of the given runs.
+    seeded = {r["run_id"] for r in seeds.select("run_id").distinct().collect()}
+    waiting = F.array(*[F.lit(r) for r in run_ids if r not in seeded]).cast("array<string>")
+    queue = VS.detail_worklist(C.marked_catalog(C.tables(spark, sf_dir)))
+    requests = seeds.select("run_id", "request_url", F.lit(None).cast("string").alias(FP), F.lit("urls").alias("source")).unionByName(
+        queue.select(F.explode(waiting).alias("run_id"), "request_url", FP, F.lit("database").alias("source"))
+    )
+    out = C.work_dir(spark, "detail_crawl_start")
+    sinks.write_parquet(requests, f"{out}/requests")
+    return sinks.read_parquet(spark, f"{out}/requests")
+
+
 def listing_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current state of every listing: latest fingerprint and price, version count, last sighting
     and scrape status."""

@@ -93,9 +93,9 @@ CATALOG_PAYLOAD_DDL = (
     "props struct<pageProps: struct<"
     "totalOfAds: variant, pageSize: variant, pageIndex: variant, "
     "ads: array<struct<"
-    "listId: string, subject: string, title: string, friendlyUrl: string, url: string, "
+    "listId: string, subject: variant, title: variant, friendlyUrl: variant, url: variant, "
     "origListTime: variant, date: variant, priceValue: variant, price: variant, oldPrice: variant, "
-    "location: string, categoryName: string, category: string, "
+    "location: variant, categoryName: variant, category: variant, "
     "locationDetails: struct<neighbourhood: string, municipality: string, uf: string, ddd: string>, "
     f"properties: {PROPERTY_TYPE}, "
     "professionalAd: variant, isFeatured: variant, fixedOnTop: variant, "
@@ -105,11 +105,11 @@ CATALOG_PAYLOAD_DDL = (
 # Detail payload, read at `ad`. Ids and coordinates are text so that both 7 and "7" parse.
 DETAIL_PAYLOAD_DDL = (
     "ad struct<"
-    "listId: string, subject: string, description: string, body: string, listTime: variant, "
-    "canonicalUrl: string, priceValue: variant, price: variant, priceLabel: variant, oldPrice: variant, "
+    "listId: string, subject: variant, description: variant, body: variant, listTime: variant, "
+    "canonicalUrl: variant, priceValue: variant, price: variant, priceLabel: variant, oldPrice: variant, "
     "breadcrumbUrls: array<struct<label: string>>, "
     f"properties: {PROPERTY_TYPE}, "
-    "location: struct<address: string, neighbourhood: string, neighbourhoodId: string, "
+    "location: struct<address: variant, neighbourhood: string, neighbourhoodId: string, "
     "municipality: string, municipalityId: string, uf: string, zipcode: string, mapLati: string, "
     "mapLong: string, ddd: string, zone: string, zoneId: string, region: string>>"
 )
