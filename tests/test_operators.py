@@ -89,8 +89,7 @@ def test_change_detection_is_consecutive(spark):
                                  "uid string, stored_fingerprint string, stored_is_scraped int, "
                                  "stored_scraped_date timestamp, stored_versions long")
     kept = VS.detect_changes(enc.drop("t"), seed)
-    numbered = VS.number_new_versions(kept, seed)
-    got = sorted((r.uid, r.page_id, r.version_no) for r in numbered.collect())
+    got = sorted((r.uid, r.page_id, r.version_no) for r in kept.collect())
     assert got == [("u1", 2, 4), ("u1", 4, 5), ("u2", 10, 1)]
 
 
@@ -106,8 +105,8 @@ def test_change_detection_random_against_python(spark):
     seed = spark.createDataFrame(seed_rows, "uid string, stored_fingerprint string, stored_is_scraped int, "
                                             "stored_scraped_date timestamp, stored_versions long")
     got = sorted(
-        (r.uid, r.page_id, r.pos, r.version_no)
-        for r in VS.number_new_versions(VS.detect_changes(enc, seed), seed).collect()
+        (r.uid, r.page_id, r.pos, r.version_no, r.prev_fingerprint or "", r.url_is_scraped)
+        for r in VS.detect_changes(enc, seed).collect()
     )
     # Brute force: sort each uid's encounters by (fetched_at, page_id, pos) and walk them.
     stored = {u: (fp, n) for u, fp, _, _, n in seed_rows}
@@ -120,7 +119,7 @@ def test_change_detection_random_against_python(spark):
         for _, page_id, pos, fp in sorted(items):
             if fp != last:
                 count += 1
-                want.append((uid, page_id, pos, count))
+                want.append((uid, page_id, pos, count, last or "", int(uid == "hot")))
             last = fp
     assert got == sorted(want)
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from vitrine.plans import lake_jobs, page_jobs, version_jobs
+from vitrine.plans import common, lake_jobs, page_jobs, version_jobs
 
 
 def plan_text(df) -> str:
@@ -54,8 +54,11 @@ def shuffle_outputs(df) -> list[list[str]]:
     return found
 
 
-@pytest.mark.parametrize("job", [version_jobs.detect_changes, version_jobs.municipality_price_summary,
-                                 page_jobs.project_details])
+def parsed_encounters(spark, folder):
+    return common.encounters(common.tables(spark, folder))
+
+
+@pytest.mark.parametrize("job", [parsed_encounters, page_jobs.project_details, page_jobs.run_stats])
 def test_page_bodies_never_shuffled(spark, folder, job):
     shuffles = shuffle_outputs(job(spark, folder))
     assert shuffles

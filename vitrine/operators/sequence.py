@@ -77,9 +77,3 @@ def ordered_neighbours(
         F.col("_total").alias("seq_total"),
     )
     return out
-
-
-def number_in_order(df: DataFrame, keys: list[str], order: list[str], split: Column, name: str = "seq_no") -> DataFrame:
-    """1-based position of each row among rows with the same keys, hot keys split as above."""
-    out = ordered_neighbours(df, keys, order, [order[0]], split, prefix="_nb_")
-    return out.drop("_nb_" + order[0], "has_prev", "seq_total").withColumnRenamed("seq_no", name)

@@ -7,7 +7,7 @@ on read (`mark_scraped`) from the stored detail fetches, instead of being update
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.sequence import ordered_neighbours, time_bucket
@@ -86,52 +86,56 @@ def detect_changes(
     split=None,
 ) -> DataFrame:
     """Keep an encounter when it is its uid's first or its fingerprint differs from the one just
-    before it (consecutive comparison: A, A, B, B, A keeps A, B, A).
+    before it (consecutive comparison: A, A, B, B, A keeps A, B, A), and number the kept ones.
 
     `encounters` must already count each (page_id, pos) once. With `seed` (from `stored_state`),
-    a uid's first encounter is compared with its stored fingerprint instead. Adds `prev_fingerprint`.
+    a uid's first encounter is compared with its stored fingerprint, numbers go on after its stored
+    rows, and its stored scrape status is inherited (0 / null without one). Adds `prev_fingerprint`,
+    `version_no`, `url_is_scraped` and `url_scraped_date`.
+
+    Encounters are compared within time buckets, so that a hot listing is spread over many tasks.
+    What a bucket begins and ends with, and its number of changes, is one row; only these rows meet
+    per listing. The encounters are read twice: give a written table when they are costly to make.
     """
     order = order or ENCOUNTER_ORDER
     split = split if split is not None else time_bucket("fetched_at", "hour")
-    seq = ordered_neighbours(encounters, ["uid"], order, [FP], split, prefix="prev_")
-    seq = seq.drop("seq_no", "seq_total")
-    if seed is not None:
-        firsts = (
-            seq.filter(~F.col("has_prev"))
-            .join(seed.select("uid", "stored_fingerprint"), "uid", "left")
-            .withColumn(f"prev_{FP}", F.col("stored_fingerprint"))
-            .drop("stored_fingerprint")
-        )
-        seq = seq.filter(F.col("has_prev")).unionByName(firsts)
-    kept = seq.filter(F.col(f"prev_{FP}").isNull() | (F.col(f"prev_{FP}") != F.col(FP)))
-    return kept.withColumnRenamed(f"prev_{FP}", "prev_fingerprint").drop("has_prev")
-
+    inner = Window.partitionBy("uid", "_split").orderBy(*order)
+    bucketed = encounters.withColumn("_split", split).withColumn("_prev", F.lag(FP).over(inner))
+    bucketed = bucketed.withColumn("_change", F.when(F.col("_prev") != F.col(FP), 1).otherwise(0))
 
-def number_new_versions(
-    kept: DataFrame, seed: DataFrame | None = None, order: list[str] | None = None, split=None
-) -> DataFrame:
-    """version_no = stored rows of the uid + rank among the kept rows; inherits the scrape status
-    of the uid's highest-id stored row (0 / null without one)."""
-    order = order or ENCOUNTER_ORDER
-    split = split if split is not None else time_bucket("fetched_at", "hour")
-    ranked = ordered_neighbours(kept, ["uid"], order, [order[0]], split, prefix="_r_").drop(
-        "_r_" + order[0], "has_prev", "seq_total"
+    when = F.struct(*order)
+    buckets = bucketed.groupBy("uid", "_split").agg(
+        F.min_by(FP, when).alias("_first"), F.max_by(FP, when).alias("_last"), F.sum("_change").alias("_changes")
     )
     if seed is None:
-        return ranked.select(
-            "*",
-            F.col("seq_no").alias("version_no"),
-            F.lit(0).alias("url_is_scraped"),
-            F.lit(None).cast("timestamp").alias("url_scraped_date"),
-        ).drop("seq_no")
-    joined = ranked.join(seed, "uid", "left")
-    return joined.select(
-        *[c for c in ranked.columns if c != "seq_no"],
-        (F.coalesce(F.col("stored_versions"), F.lit(0)) + F.col("seq_no")).cast("int").alias("version_no"),
-        F.coalesce(F.col("stored_is_scraped"), F.lit(0)).alias("url_is_scraped"),
+        buckets = buckets.select(
+            "*", F.lit(None).cast("string").alias("stored_fingerprint"), F.lit(0).alias("stored_is_scraped"),
+            F.lit(None).cast("timestamp").alias("stored_scraped_date"), F.lit(0).alias("stored_versions"),
+        )
+    else:
+        buckets = buckets.join(seed, "uid", "left")
+    outer = Window.partitionBy("uid").orderBy("_split")
+    buckets = buckets.withColumn("_before", F.coalesce(F.lag("_last").over(outer), "stored_fingerprint"))
+    buckets = buckets.withColumn("_opens", F.when(F.col("_before") == F.col("_first"), 0).otherwise(1))
+    earlier = F.sum(F.col("_opens") + F.col("_changes")).over(outer.rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(
+        F.col("uid").alias("_uid"), F.col("_split").alias("_bucket"), "_before", "_opens",
+        (F.coalesce("stored_versions", F.lit(0)) + F.coalesce(earlier, F.lit(0)) + F.col("_opens")).alias("_offset"),
+        F.coalesce("stored_is_scraped", F.lit(0)).alias("url_is_scraped"),
         F.col("stored_scraped_date").alias("url_scraped_date"),
     )
 
+    changes = F.sum("_change").over(inner.rowsBetween(Window.unboundedPreceding, 0))
+    candidates = bucketed.withColumn("_rank", changes).filter(F.col("_prev").isNull() | (F.col("_change") == 1))
+    same_bucket = F.col("uid").eqNullSafe(F.col("_uid")) & F.col("_split").eqNullSafe(F.col("_bucket"))
+    kept = candidates.join(buckets, same_bucket).filter((F.col("_change") == 1) | (F.col("_opens") == 1))
+    return kept.select(
+        *encounters.columns,
+        F.coalesce("_prev", "_before").alias("prev_fingerprint"),
+        (F.col("_offset") + F.col("_rank")).cast("int").alias("version_no"),
+        "url_is_scraped", "url_scraped_date",
+    )
+
 
 def attach_fingerprint(detail_pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Tag each detail page with the fingerprint of the request that fetched it (matched on

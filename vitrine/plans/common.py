@@ -132,6 +132,12 @@ def encounters(t: Tables, tz: str = X.DEFAULT_TZ) -> DataFrame:
     return X.distinct_encounters(encounters_full(t, tz).select(*ENCOUNTER_COLS))
 
 
+def written_encounters(t: Tables) -> DataFrame:
+    """`encounters`, written once and read back: change detection reads them twice, and pages
+    should be parsed once."""
+    return materialize(t.spark, encounters(t), "encounters")
+
+
 def detail_rows(t: Tables) -> DataFrame:
     """Detail rows, compact columns, one per detail page_id (failed fetches included)."""
     d = X.detail_rows(t.pages).withColumns(
@@ -151,12 +157,9 @@ def new_versions(t: Tables, with_status: bool = True, enc: DataFrame | None = No
     Columns: the encounter columns plus version_no, url_is_scraped, url_scraped_date,
     prev_fingerprint and scraped_date (= fetched_at).
     """
-    enc = enc if enc is not None else encounters(t)
+    enc = enc if enc is not None else written_encounters(t)
     stored = marked_catalog(t) if with_status else t.catalog_data
-    seed = VS.stored_state(stored)
-    kept = VS.detect_changes(enc, seed)
-    out = VS.number_new_versions(kept, seed)
-    return out.withColumn("scraped_date", F.col("fetched_at"))
+    return VS.detect_changes(enc, VS.stored_state(stored)).withColumn("scraped_date", F.col("fetched_at"))
 
 
 def stored_price(pricing: str = "pricing") -> tuple:
@@ -203,11 +206,6 @@ def utc_date(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_month(ts: str):
-    d = utc_date(ts)
-    return F.trunc(d, "month")
-
-
 def detail_rows_with_bytes(t: Tables) -> DataFrame:
     """Detail rows with the page's body size, one per page_id."""
     d = X.detail_rows(t.pages).withColumns(

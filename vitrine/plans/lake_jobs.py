@@ -309,9 +309,8 @@ def rebuild_from(spark: SparkSession, t: Tables, path: str, start: str) -> None:
     seed = partial_seed(t, before)
     # Filtered on the pages themselves, so that older ones are neither read nor parsed.
     first = int(dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc).timestamp())
-    enc = C.encounters(t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first)))))
-    kept = VS.detect_changes(enc, seed)
-    new = VS.number_new_versions(kept, seed).withColumn("scraped_date", F.col("fetched_at"))
+    recent = t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first))))
+    new = VS.detect_changes(C.written_encounters(recent), seed).withColumn("scraped_date", F.col("fetched_at"))
     rows = silver_catalog_rows(t, new)
     # The seed is read from the folder being rewritten, so it is materialised first.
     staged = f"{path}__staged_{uuid.uuid4().hex[:8]}"

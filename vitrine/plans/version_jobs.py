@@ -20,7 +20,7 @@ FP = "watched_state_fingerprint"
 
 def detect_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encounters that start a new price state of their listing (no stored state used)."""
-    kept = VS.detect_changes(C.encounters(C.tables(spark, sf_dir)))
+    kept = VS.detect_changes(C.written_encounters(C.tables(spark, sf_dir)))
     return kept.select("uid", "page_id", F.col("pos").cast("int"), FP, "fetched_at")
 
 
@@ -30,7 +30,7 @@ def municipality_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     Versions come from change detection over the fetched pages; a cut is a version whose typed
     price is below the same listing's previous version (which may lie in another municipality).
     """
-    enc = C.encounters(C.tables(spark, sf_dir)).filter(F.col("uid") != "")
+    enc = C.written_encounters(C.tables(spark, sf_dir)).filter(F.col("uid") != "")
     kept = VS.detect_changes(enc).withColumn("price", V.money_from_json("price_json"))
     seq = ordered_neighbours(
         kept.select("uid", "page_id", "pos", "fetched_at", "municipality", FP, "price"),
@@ -73,9 +73,6 @@ def catalog_ingest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return C.new_versions(C.tables(spark, sf_dir))
 
 
-INGEST_COLS = ["uid", "version_no", "page_id", "pos", FP, "scraped_date", "url_is_scraped", "url_scraped_date"]
-
-
 def inherit_scrape_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New versions with the current scrape status of their listing's highest-id stored row."""
     return catalog_ingest_rows(spark, sf_dir).select("uid", "version_no", "url_is_scraped", "url_scraped_date")
