@@ -1,8 +1,9 @@
 """The lake: raw landing (gzip JSON lines by spider / day / region), typed silver tables and the
 gold fact and dimension, with full and date-range rebuilds and CSV exports of analyst SQL.
 
-Raw keeps every encounter before change detection, so any later rebuild can replay history.
-Silver and gold are rebuilt from it with overwrite semantics: rebuilding twice changes nothing.
+Raw keeps every encounter before change detection and every detail page, with all the values that
+the pages yield. Silver is built from raw, gold from silver, each replacing its earlier build, so
+that the pages themselves are needed only once and rebuilding twice changes nothing.
 """
 
 from __future__ import annotations
@@ -17,48 +18,53 @@ from vitrine.functions import values as V
 from vitrine.operators import versions as VS
 from vitrine.plans import common as C
 from vitrine.sources import sinks
+from vitrine.sources.schemas import CHARACTERISTICS_TYPE
 from vitrine.sources.tables import Tables
 
 FP = "watched_state_fingerprint"
 RAW_SCHEMA = "value string, spider string, dt date, region string"
 RAW_LINE_SCHEMA = "page_id bigint, pos int, uid string, code string, watched_state_fingerprint string"
+RAW_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Types of the values in raw lines that are not text.
+RAW_TYPES = {
+    "page_id": "bigint", "pos": "int", "fetched_at": "timestamp", "status": "int", "has_payload": "boolean",
+    "professional_ad": "int", "is_featured": "int", "fixed_on_top": "int", "price_reduction_badge": "int",
+    "has_real_estate_highlight": "int", "page_index_int": "bigint", "page_size_int": "bigint",
+    "neighbourhood_id": "bigint", "municipality_id": "bigint", "zone_id": "bigint", "lat": "double", "lng": "double",
+}
 
 
 # ------------------------------------------------------------------------------------ raw
 
 
+def raw_lines(rows: DataFrame, spider: str, columns: list[str]) -> DataFrame:
+    """One JSON line per row with its folder: spider, UTC day of the fetch and the crawl's region."""
+    return rows.select(
+        F.lit(spider).alias("spider"), C.utc_date("fetched_at").alias("dt"),
+        F.coalesce("region_slug", F.lit("unknown")).alias("region"),
+        F.to_json(F.struct(*columns), RAW_TIMES).alias("value"),
+    )
+
+
 def raw_catalog_lines(enc: DataFrame) -> DataFrame:
     """One raw JSON line per kept encounter (before change detection)."""
-    body = F.struct(
-        "page_id", "pos", "uid", "code", FP, "run_id", "fetched_at", "page_url", "title", "url", "date",
-        "location", "neighbourhood", "municipality", "uf", "ddd", "price_json", "old_price_json",
-        "price_reduction_badge", "is_featured", "fixed_on_top", "professional_ad", "size",
-    )
-    return enc.select(
-        F.lit("catalog").alias("spider"), C.utc_date("fetched_at").alias("dt"),
-        F.coalesce("region_slug", F.lit("unknown")).alias("region"), F.to_json(body).alias("value"),
-    )
+    return raw_lines(enc, "catalog", C.ENCOUNTER_COLS)
 
 
 def raw_detail_lines(rows: DataFrame) -> DataFrame:
     """One raw JSON line per detail page (failed fetches included); `region` inside the line is
     the detail's own region field, the folder's `region` is the crawl's region slug."""
-    body = F.struct(
-        "page_id", F.lit(None).cast("int").alias("pos"), "code", FP, "run_id", "fetched_at", "url", "title",
-        "municipality", "uf", "region", "price_json",
-    )
-    return rows.select(
-        F.lit("ad").alias("spider"), C.utc_date("fetched_at").alias("dt"),
-        F.coalesce("region_slug", F.lit("unknown")).alias("region"), F.to_json(body).alias("value"),
-    )
+    return raw_lines(rows, "ad", [*C.DETAIL_COLS, FP])
 
 
 def land_raw(lines: DataFrame, root: str) -> None:
     """Append raw lines as gzip text under spider=/dt=/region=; existing files are never touched."""
+    folders = ["spider", "dt", "region"]
     (
-        lines.select("value", "spider", "dt", "region")
+        lines.select("value", *folders)
+        .hint("rebalance", *folders)
         .write.mode("append")
-        .partitionBy("spider", "dt", "region")
+        .partitionBy(*folders)
         .option("compression", "gzip")
         .text(root)
     )
@@ -69,10 +75,30 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).option("basePath", root).text(root)
 
 
+def _parsed_lines(spark: SparkSession, root: str, spider: str, columns: list[str]) -> DataFrame:
+    schema = ", ".join(f"{c} {RAW_TYPES.get(c, 'string')}" for c in columns)
+    lines = read_raw(spark, root).filter(F.col("spider") == spider)
+    return lines.select(F.from_json("value", schema, RAW_TIMES).alias("line")).select("line.*")
+
+
+def raw_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """The landed encounters as they were parsed; those landed more than once count once."""
+    return _parsed_lines(spark, root, "catalog", C.ENCOUNTER_COLS).dropDuplicates(["page_id", "pos"])
+
+
+def raw_details(spark: SparkSession, root: str) -> DataFrame:
+    """The landed detail rows with their request's fingerprint, one per page."""
+    return _parsed_lines(spark, root, "ad", [*C.DETAIL_COLS, FP]).dropDuplicates(["page_id"])
+
+
+def tagged_details(t: Tables) -> DataFrame:
+    """Detail rows with the fingerprint of the request that fetched them."""
+    return VS.attach_fingerprint(C.detail_rows(t), t.requests)
+
+
 def land_all_raw(spark: SparkSession, t: Tables, root: str) -> None:
     land_raw(raw_catalog_lines(C.encounters(t)), root)
-    tagged = VS.attach_fingerprint(C.detail_rows(t), t.requests)
-    land_raw(raw_detail_lines(tagged), root)
+    land_raw(raw_detail_lines(tagged_details(t)), root)
 
 
 def raw_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,14 +135,16 @@ SILVER_CATALOG_COLS = [
 ]
 
 
-def silver_catalog_rows(t: Tables, new: DataFrame | None = None) -> DataFrame:
-    """Typed new versions of identified listings, change detection seeded by stored versions."""
-    new = new if new is not None else C.new_versions(t, with_status=False)
+def silver_catalog_rows(new: DataFrame) -> DataFrame:
+    """Typed rows of the new versions of identified listings."""
+    features = F.flatten(F.map_values(F.from_json("characteristics_json", CHARACTERISTICS_TYPE)))
     return new.filter(F.col("uid") != "").select(
-        "uid", "version_no", C.utc_date("scraped_date").alias("dt"), "page_id", F.col("pos").cast("int"), FP,
+        "uid", "version_no", C.utc_date("fetched_at").alias("dt"), "page_id", F.col("pos").cast("int"), FP,
         V.money_from_json("price_json").alias("price"),
         V.money_from_json("old_price_json").alias("old_price"),
-        "municipality", "title", "scraped_date", "uf",
+        "municipality", "title", F.col("fetched_at").alias("scraped_date"), "uf",
+        V.leading_int("size").alias("size_m2"), V.int_text("rooms").alias("rooms"), "category_name",
+        F.size(F.array_distinct(F.array_compact(features))).alias("features"),
     )
 
 
@@ -141,17 +169,16 @@ def read_silver_catalog(spark: SparkSession, path: str) -> DataFrame:
 def silver_catalog_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed, deduplicated catalog versions, partitioned by day; id-less listings left out."""
     path = C.work_dir(spark, "silver_catalog_events")
-    write_silver_catalog(silver_catalog_rows(C.tables(spark, sf_dir)), path)
+    write_silver_catalog(silver_catalog_rows(C.new_versions(C.tables(spark, sf_dir), with_status=False)), path)
     return read_silver_catalog(spark, path).select(*SILVER_CATALOG_COLS)
 
 
-def silver_ads_rows(t: Tables) -> DataFrame:
+def silver_ads_rows(details: DataFrame) -> DataFrame:
     """Latest successful detail fetch per (code, fingerprint), typed."""
-    rows = VS.attach_fingerprint(C.detail_rows(t), t.requests).filter(F.col("code") != "")
-    best = rows.groupBy("code", FP).agg(
+    best = details.filter(F.col("code") != "").groupBy("code", FP).agg(
         F.max_by(
             F.struct("page_id", "fetched_at", "price_value_json", "size", "municipality_id", "lat", "lng",
-                     "price_label_json", "municipality", "neighbourhood", "uf"),
+                     F.length("description").alias("description_chars")),
             F.struct("fetched_at", "page_id"),
         ).alias("b")
     )
@@ -160,7 +187,7 @@ def silver_ads_rows(t: Tables) -> DataFrame:
         V.money_from_json("b.price_value_json").alias("price"),
         V.leading_int("b.size").alias("size_m2"),
         F.col("b.municipality_id").alias("municipality_id"), F.col("b.lat").alias("lat"), F.col("b.lng").alias("lng"),
-        F.col("b.fetched_at").alias("scraped_date"),
+        F.col("b.fetched_at").alias("scraped_date"), F.col("b.description_chars").alias("description_chars"),
     )
 
 
@@ -170,7 +197,8 @@ SILVER_ADS_COLS = ["code", FP, "page_id", "dt", "price", "size_m2", "municipalit
 def silver_ads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Latest successful detail fetch per listing code and fingerprint, partitioned by day."""
     path = C.work_dir(spark, "silver_ads")
-    sinks.write_parquet(silver_ads_rows(C.tables(spark, sf_dir)), path, mode="overwrite", partition_by=["dt"])
+    details = tagged_details(C.tables(spark, sf_dir))
+    sinks.write_parquet(silver_ads_rows(details), path, mode="overwrite", partition_by=["dt"])
     return spark.read.parquet(path).select(*SILVER_ADS_COLS)
 
 
@@ -208,8 +236,9 @@ def fact_listing_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold fact: one row per listing and price state with first / last start and times entered."""
     t = C.tables(spark, sf_dir)
     path = C.work_dir(spark, "gold")
-    sinks.write_parquet(silver_catalog_rows(t), f"{path}/silver_catalog_events", partition_by=["dt"])
-    sinks.write_parquet(silver_ads_rows(t), f"{path}/silver_ads", partition_by=["dt"])
+    new = C.new_versions(t, with_status=False)
+    sinks.write_parquet(silver_catalog_rows(new), f"{path}/silver_catalog_events", partition_by=["dt"])
+    sinks.write_parquet(silver_ads_rows(tagged_details(t)), f"{path}/silver_ads", partition_by=["dt"])
     facts = fact_rows(t, spark.read.parquet(f"{path}/silver_catalog_events"), spark.read.parquet(f"{path}/silver_ads"))
     sinks.write_parquet(facts, f"{path}/fact_listing_versions")
     return spark.read.parquet(f"{path}/fact_listing_versions")
@@ -219,8 +248,11 @@ def _blank_null(c: str):
     return F.when(F.col(c) != "", F.col(c))
 
 
-def dim_location_rows(t: Tables) -> DataFrame:
-    """One row per (uf, municipality, neighbourhood) seen anywhere, enriched from detail rows."""
+def dim_location_rows(t: Tables, enc: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per (uf, municipality, neighbourhood) seen in stored rows, encounters or details,
+    enriched from detail rows."""
+    fetched = details.filter("has_payload")
+
     def loc(df: DataFrame, who: str) -> DataFrame:
         return df.select(
             _blank_null("uf").alias("uf"), _blank_null("municipality").alias("municipality"),
@@ -229,17 +261,17 @@ def dim_location_rows(t: Tables) -> DataFrame:
 
     places = (
         loc(t.catalog_data, "uid")
-        .unionByName(loc(C.encounters(t), "uid"))
+        .unionByName(loc(enc, "uid"))
         .unionByName(loc(t.ad_data, "code"))
-        .unionByName(loc(C.detail_rows(t).filter("has_payload"), "code"))
+        .unionByName(loc(fetched, "code"))
     )
     key = ["uf", "municipality", "neighbourhood"]
     listings = places.groupBy(*key).agg(
         F.count_distinct(F.when(F.col("who") != "", F.col("who"))).alias("listings")
     )
     det_cols = ["municipality_id", "neighbourhood_id", "zone", "region", "lat", "lng", "scraped_date"]
-    details = t.ad_data.select(*key, *det_cols).unionByName(
-        C.detail_rows(t).filter("has_payload").select(*key, *det_cols[:-1], F.col("fetched_at").alias("scraped_date"))
+    places = t.ad_data.select(*key, *det_cols).unionByName(
+        fetched.select(*key, *det_cols[:-1], F.col("fetched_at").alias("scraped_date"))
     ).select(
         _blank_null("uf").alias("uf"), _blank_null("municipality").alias("municipality"),
         _blank_null("neighbourhood").alias("neighbourhood"), *det_cols,
@@ -248,7 +280,7 @@ def dim_location_rows(t: Tables) -> DataFrame:
         return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("scraped_date")))
 
     both = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    enrich = details.groupBy(*key).agg(
+    enrich = places.groupBy(*key).agg(
         latest("municipality_id").alias("municipality_id"),
         latest("neighbourhood_id").alias("neighbourhood_id"),
         latest("zone").alias("zone"),
@@ -267,7 +299,9 @@ def dim_location_rows(t: Tables) -> DataFrame:
 def dim_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold location dimension per state, municipality and neighbourhood."""
     path = C.work_dir(spark, "dim_location")
-    sinks.write_parquet(dim_location_rows(C.tables(spark, sf_dir)), path)
+    t = C.tables(spark, sf_dir)
+    details = C.materialize(spark, C.detail_rows(t), "detail_rows")
+    sinks.write_parquet(dim_location_rows(t, C.encounters(t), details), path)
     return spark.read.parquet(path)
 
 
@@ -279,8 +313,9 @@ def rebuild_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     distinct listings read back after the second build."""
     t = C.tables(spark, sf_dir)
     path = C.work_dir(spark, "silver_rebuild")
-    write_silver_catalog(silver_catalog_rows(t), path)
-    write_silver_catalog(silver_catalog_rows(t), path)
+    rows = silver_catalog_rows(C.new_versions(t, with_status=False))
+    write_silver_catalog(rows, path)
+    write_silver_catalog(rows, path)
     return spark.read.parquet(path).groupBy("dt").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("uid").alias("listings")
     )
@@ -310,8 +345,7 @@ def rebuild_from(spark: SparkSession, t: Tables, path: str, start: str) -> None:
     # Filtered on the pages themselves, so that older ones are neither read nor parsed.
     first = int(dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc).timestamp())
     recent = t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first))))
-    new = VS.detect_changes(C.written_encounters(recent), seed).withColumn("scraped_date", F.col("fetched_at"))
-    rows = silver_catalog_rows(t, new)
+    rows = silver_catalog_rows(VS.detect_changes(C.written_encounters(recent), seed))
     # The seed is read from the folder being rewritten, so it is materialised first.
     staged = f"{path}__staged_{uuid.uuid4().hex[:8]}"
     sinks.write_parquet(rows, staged, partition_by=["dt"])
@@ -323,29 +357,62 @@ def partial_rebuild(spark: SparkSession, sf_dir: str, start: str = "2026-05-01")
     earlier partitions are left untouched."""
     t = C.tables(spark, sf_dir)
     path = C.work_dir(spark, "silver_partial")
-    write_silver_catalog(silver_catalog_rows(t), path)
+    write_silver_catalog(silver_catalog_rows(C.new_versions(t, with_status=False)), path)
     rebuild_from(spark, t, path, start)
     out = read_silver_catalog(spark, path).filter(F.col("dt") >= F.lit(start).cast("date"))
     return out.select("uid", "version_no", "dt", FP, "price")
 
 
+def rebuild_silver(spark: SparkSession, root: str, seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the silver tables under `root` by a build from its raw lines alone, compared with the
+    stored versions of `seed` when given. Returns the parsed encounters and detail rows."""
+    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw"), "raw_encounters")
+    details = C.materialize(spark, raw_details(spark, f"{root}/raw"), "raw_details")
+    write_silver_catalog(silver_catalog_rows(VS.detect_changes(enc, seed)), f"{root}/silver_catalog_events")
+    sinks.write_parquet(silver_ads_rows(details), f"{root}/silver_ads", mode="overwrite", partition_by=["dt"])
+    return enc, details
+
+
 def build_lake(spark: SparkSession, t: Tables, root: str) -> dict[str, str]:
-    """Full rebuild of raw, silver and gold under `root`; returns table name -> path."""
-    paths = {
-        "silver_catalog_events": f"{root}/silver_catalog_events",
-        "silver_ads": f"{root}/silver_ads",
-        "fact_listing_versions": f"{root}/fact_listing_versions",
-        "dim_location": f"{root}/dim_location",
-    }
+    """Land the pages of `t` under `root`, then rebuild silver from raw and gold from silver and the
+    stored tables; returns table name -> path."""
+    names = ["silver_catalog_events", "silver_ads", "fact_listing_versions", "dim_location"]
+    paths = {name: f"{root}/{name}" for name in names}
     land_all_raw(spark, t, f"{root}/raw")
-    write_silver_catalog(silver_catalog_rows(t), paths["silver_catalog_events"])
-    sinks.write_parquet(silver_ads_rows(t), paths["silver_ads"], mode="overwrite", partition_by=["dt"])
+    enc, details = rebuild_silver(spark, root, VS.stored_state(t.catalog_data))
     facts = fact_rows(t, spark.read.parquet(paths["silver_catalog_events"]), spark.read.parquet(paths["silver_ads"]))
     sinks.write_parquet(facts, paths["fact_listing_versions"], mode="overwrite")
-    sinks.write_parquet(dim_location_rows(t), paths["dim_location"], mode="overwrite")
+    sinks.write_parquet(dim_location_rows(t, enc, details), paths["dim_location"], mode="overwrite")
     return paths
 
 
+def listing_states(silver: DataFrame, ads: DataFrame) -> DataFrame:
+    """One row per listing and price state: how often and when it was entered, what the listing said
+    when it was first, and the detail page fetched for exactly that state."""
+    said = ["price", "size_m2", "rooms", "category_name", "municipality", "features"]
+    states = silver.groupBy("uid", FP).agg(
+        F.count(F.lit(1)).alias("times_entered"), F.min("scraped_date").alias("first_start"),
+        F.max("scraped_date").alias("last_start"),
+        F.min_by(F.struct(*said), F.struct("scraped_date", "page_id", "pos")).alias("first"),
+    )
+    pages = ads.select(F.col("code").alias("uid"), FP, F.col("page_id").alias("detail_page_id"), "description_chars", "lat", "lng")
+    return states.join(pages, ["uid", FP], "left").select(
+        "uid", FP, "times_entered", "first_start", "last_start", *[F.col(f"first.{c}").alias(c) for c in said],
+        "detail_page_id", "description_chars", "lat", "lng",
+    )
+
+
+def lake_from_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listing states from the fetched pages alone: complete raw records are landed, silver is built
+    from raw and gold from silver. Landing the same pages again changes no result."""
+    root = C.work_dir(spark, "lake_from_raw")
+    land_all_raw(spark, C.tables(spark, sf_dir), f"{root}/raw")
+    rebuild_silver(spark, root)
+    silver, ads = spark.read.parquet(f"{root}/silver_catalog_events"), spark.read.parquet(f"{root}/silver_ads")
+    sinks.write_parquet(listing_states(silver, ads), f"{root}/listing_states", mode="overwrite")
+    return spark.read.parquet(f"{root}/listing_states")
+
+
 def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily full rebuild of silver and gold; returns row counts per table read back."""
     root = C.work_dir(spark, "lake")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    w = df.write.mode(mode)
+    """Write a Parquet table. Rows of one partition folder are brought together first, large folders
+    in several tasks, so that not every task adds a small file to every folder."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
