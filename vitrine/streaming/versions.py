@@ -1,10 +1,12 @@
 """Listing versions as a Structured Streaming job, with per-listing state kept across restarts.
 
-Catalog pages arrive in page_id order. Each listing's encounters are compared in arrival order,
-(page_id, pos), with the last fingerprint the job saw for that listing; the first encounter of a
-listing is compared with its newest stored version instead. The state per listing is one small
-row (last fingerprint and position, version count, last version's price, scrape status) and never
-expires, so a listing that is quiet for months is not taken for a new one when it returns.
+Each listing's encounters are compared in arrival order, by (page_id, pos) within a micro-batch,
+with the last fingerprint the job saw for that listing; the first encounter of a listing is
+compared with its newest stored version instead. A page that arrives after later ones counts when
+it arrives; only repeated deliveries of a (page_id, pos) are left out. The state per listing is one
+small row (last fingerprint, version count, last version's price, scrape status), that of the
+deliveries one key per encounter. Neither expires, so a listing that is quiet for months is not
+taken for a new one when it returns.
 
 Every micro-batch writes its new versions and its price-cut alerts to their own
 `batch_id=N` folders, overwriting them, so a batch replayed after a failure writes the same rows
@@ -24,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vitrine.functions import values as V
 from vitrine.operators import extract as X
 from vitrine.operators import versions as VS
+from vitrine.plans.common import materialize
 from vitrine.sources.schemas import PRICING_DDL
 from vitrine.streaming.pages import _trigger
 
@@ -34,10 +37,7 @@ VERSION_SCHEMA = (
     "scraped_date timestamp, url_is_scraped int, url_scraped_date timestamp, "
     "price decimal(14,2), prev_price decimal(14,2)"
 )
-STATE_SCHEMA = (
-    "fingerprint string, page_id bigint, pos int, version_no int, price decimal(14,2), "
-    "is_scraped int, scraped_date timestamp"
-)
+STATE_SCHEMA = "fingerprint string, version_no int, price decimal(14,2), is_scraped int, scraped_date timestamp"
 
 
 def listing_seed(catalog_data: DataFrame, ad_data: DataFrame) -> DataFrame:
@@ -77,25 +77,19 @@ def advance_listing(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     """Move one listing's state over the encounters of one micro-batch and emit its new versions.
 
     A listing's rows may come in several chunks and in any order: they are joined and sorted by
-    (page_id, pos). Rows at or before the last position already processed are redeliveries and
-    are skipped.
+    (page_id, pos).
     """
     df = pd.concat(list(chunks), ignore_index=True)
     if state.exists:
-        fp, last_page, last_pos, version_no, last_price, is_scraped, scraped_date = state.get
+        fp, version_no, last_price, is_scraped, scraped_date = state.get
     else:
         first = df.iloc[0]
         fp = _none_if_missing(first["seed_fingerprint"])
-        last_page, last_pos = -1, -1
         version_no = int(_none_if_missing(first["seed_versions"]) or 0)
         last_price = _none_if_missing(first["seed_price"])
         is_scraped = int(_none_if_missing(first["seed_is_scraped"]) or 0)
         scraped_date = _none_if_missing(first["seed_scraped_date"])
-    df = df.sort_values(["page_id", "pos"], kind="stable").drop_duplicates(["page_id", "pos"])
-    after = (df["page_id"] > last_page) | ((df["page_id"] == last_page) & (df["pos"] > last_pos))
-    df = df[after.to_numpy()]
-    if df.empty:
-        return
+    df = df.sort_values(["page_id", "pos"], kind="stable")
     fps = df[FP].tolist()
     previous = [fp, *fps[:-1]]
     keep = [p is None or p != f for p, f in zip(previous, fps)]
@@ -120,15 +114,14 @@ def advance_listing(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
         version_no += len(kept)
         last_price = prices[-1]
         yield out
-    last = df.iloc[-1]
-    state.update((fps[-1], int(last["page_id"]), int(last["pos"]), version_no, last_price, is_scraped, scraped_date))
+    state.update((fps[-1], version_no, last_price, is_scraped, scraped_date))
 
 
 def catalog_versions(encounters: DataFrame, seed: DataFrame) -> DataFrame:
     """New versions of a stream of compact encounters (see `catalog_encounter_stream`), seeded
     by `listing_seed`. The seed is a stream-static join; it is read only for a listing's first
     rows, after which its state takes over."""
-    joined = encounters.join(seed, "uid", "left")
+    joined = encounters.dropDuplicates(["page_id", "pos"]).join(seed, "uid", "left")
     return joined.groupBy("uid").applyInPandasWithState(
         advance_listing, VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -150,7 +143,8 @@ def start_catalog_versions(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Run the versions stream; each micro-batch writes `out_dir/versions/batch_id=N` and
-    `out_dir/alerts/batch_id=N`."""
+    `out_dir/alerts/batch_id=N`. The seed is written once, as every micro-batch reads it."""
+    seed = materialize(pages.sparkSession, seed, "listing_seed")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -175,4 +169,3 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(
         "uid string, version_no int, page_id bigint, old_price decimal(14,2), new_price decimal(14,2), batch_id bigint"
     ).option("basePath", path).parquet(path)
-
