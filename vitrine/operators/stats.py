@@ -2,30 +2,50 @@
 
 Exact quantiles with linear interpolation between order statistics (the `percentile` definition)
 are computed from a histogram: rows are first counted per (group, value) with map-side partial
-aggregation, so a group only ever ships its distinct values, never all of its rows, to one task.
+aggregation. Values are then taken in ranges of nearly equal magnitude. Counts per range tell which
+ranges hold the wanted positions, and only the values of these are put in order, each range apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Per group of `keys`: `n` (non-null values) and one column per name in `qs` holding the
     exact quantile of `value` (linear interpolation, like `percentile`). Null keys form groups."""
     hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
+    # 256 ranges for each doubling of the value; never decreasing in it.
+    magnitude = F.signum(value) * F.floor(F.log2(1 + F.abs(value)) * 256)
+    hist = hist.withColumn("_range", magnitude.cast("long"))
 
     def covers(i: Column) -> Column:
-        # The histogram row holding the i-th (0-based) smallest value.
+        # The row holding the i-th (0-based) smallest value.
         return (F.col("_before") <= i) & (i < F.col("_before") + F.col("_c"))
 
-    hist = hist.select(
-        *keys, value, "_c",
-        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    def counts_before(w: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges = hist.groupBy(*keys, "_range").agg(F.sum("_c").alias("_c"))
+    ranges = ranges.select(
+        "*", counts_before(Window.partitionBy(*keys).orderBy("_range")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
     )
+    wanted = F.lit(False)
+    for q in qs.values():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        wanted = wanted | covers(F.floor(pos)) | covers(F.ceil(pos))
+    ranges = ranges.filter(wanted).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_range").alias("_r"),
+        F.col("_before").alias("_below"), "_n",
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("_range") == F.col("_r")]
+    within = Window.partitionBy(*keys, "_range").orderBy(value)
+    hist = hist.join(ranges, same).select(
+        *keys, value, "_c", "_n", (F.col("_below") + counts_before(within)).alias("_before")
+    )
     cols = []
     for name, q in qs.items():
         pos = F.lit(q) * (F.col("_n") - 1)
