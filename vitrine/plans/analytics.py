@@ -112,6 +112,51 @@ def days_to_first_cut(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def cut_rates(h: DataFrame, last_month) -> DataFrame:
+    """Per month and state: listings known by the month's end and those that cut their price in it.
+
+    A listing has at most one row per month, which is repeated over the months until its next one."""
+    month = F.trunc(C.utc_date("scraped_date"), "month")
+    placed = F.when(F.col("uf") != "", F.struct("version_no", "uf"))
+    per_month = h.groupBy("uid", month.alias("start")).agg(F.max(placed).alias("placed"))
+    w = Window.partitionBy("uid").orderBy("start")
+    until = F.coalesce(F.add_months(F.lead("start").over(w), -1), F.lit(last_month))
+    known = per_month.select("uid", "start", F.max("placed").over(w)["uf"].alias("uf"), until.alias("until"))
+    known = known.select("uid", "uf", F.explode(F.sequence("start", "until", F.expr("interval 1 month"))).alias("month"))
+    cut = cuts(h).select("uid", F.trunc(C.utc_date("cut_at"), "month").alias("month"), F.lit(1).alias("cut")).distinct()
+    return known.join(cut, ["uid", "month"], "left").groupBy("month", "uf").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("cut").alias("cut_listings")
+    ).withColumn("cut_rate", F.col("cut_listings") / F.col("listings"))
+
+
+def region_price_cut_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state and month, the share of listings that cut their price at least once."""
+    h = history(C.tables(spark, sf_dir))
+    return cut_rates(h, h.agg(F.max(F.trunc(C.utc_date("scraped_date"), "month"))).first()[0])
+
+
+def queue_waits(h: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per run, how long price states waited from their first version to the fetch of their detail
+    page, in hours. `fetches` has one row per fetched page with its request's fingerprint."""
+    queued = h.groupBy(FP).agg(F.min("scraped_date").alias("queued_at"))
+    hours = (F.unix_micros("fetched_at") - F.unix_micros("queued_at")) / F.lit(3_600_000_000.0)
+    waits = fetches.filter(F.col(FP).isNotNull()).join(queued, FP, "left").select("run_id", F.when(hours >= 0, hours).alias("hours"))
+    runs = waits.groupBy(F.col("run_id").alias("run")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("hours").isNull()).alias("unmatched"), F.max("hours").alias("max_hours")
+    )
+    medians = exact_quantiles(waits, ["run_id"], "hours", {"median_hours": 0.5})
+    return runs.join(medians, F.col("run").eqNullSafe(F.col("run_id")), "left").select(
+        F.col("run").alias("run_id"), "fetches", "unmatched", "median_hours", "max_hours"
+    )
+
+
+def detail_queue_wait(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long price states wait before their detail page is fetched, per crawl run."""
+    t = C.tables(spark, sf_dir)
+    pages = C.distinct_pages(t).filter(F.col("spider") == "ad")
+    return queue_waits(history(t), VS.attach_fingerprint(pages, t.requests))
+
+
 # ------------------------------------------------------------------------- deal and m²
 
 

@@ -3,6 +3,8 @@ work lists and the checks and typings of the stored tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from vitrine.operators.sequence import ordered_neighbours, time_bucket
 from vitrine.plans import common as C
 from vitrine.sources import sinks
 from vitrine.sources.schemas import BADGES_TYPE, CHARACTERISTICS_TYPE, DETAILS_TYPE
+from vitrine.sources.tables import Tables
 
 FP = "watched_state_fingerprint"
 
@@ -129,6 +132,42 @@ def start_list_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def open_requests(t: Tables) -> DataFrame:
+    """Every URL that a crawl run was due to fetch and has no usable page for: its start URLs, the
+    next pages its search pages point to, its logged requests, and whatever it tried to fetch.
+
+    Due URLs and fetches are rows of one table, grouped by URL once."""
+    key = ["run_id", "spider", "request_url"]
+    page = ["page_id", "status", "fetched_at"]
+    search = C.materialize(t.spark, C.catalog_page_facts(t).select(*key, *page, "has_payload", "next_url"), "search_pages")
+    starts = t.start_lists.filter(F.col("spider").isin("catalog", "ad")).select(
+        "run_id", "spider", F.explode(split_start_urls("start_urls", trim=True)["request_url"]).alias("request_url")
+    )
+    due = [
+        starts,
+        search.select("run_id", "spider", F.col("next_url").alias("request_url")),
+        t.requests.select("run_id", F.lit("ad").alias("spider"), "request_url", FP),
+        search.select(*key, *page, F.col("has_payload").alias("usable")),
+        C.detail_rows(t).select("run_id", F.lit("ad").alias("spider"), "request_url", *page, (F.col("code") != "").alias("usable")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), due).filter(F.col("request_url").isNotNull())
+    urls = rows.groupBy(*key).agg(
+        F.count("page_id").alias("attempts"),
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"),
+        F.min(FP).alias(FP),
+        F.coalesce(F.bool_or("usable"), F.lit(False)).alias("usable"),
+    )
+    return urls.filter(~F.col("usable")).drop("usable")
+
+
+def crawl_resume_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each crawl run still has to fetch, written for the fetcher by run and spider."""
+    path = C.work_dir(spark, "crawl_resume_plan")
+    plan = open_requests(C.tables(spark, sf_dir))
+    sinks.write_parquet(plan, path, partition_by=["run_id", "spider"])
+    return sinks.read_parquet(spark, path, plan.schema)
+
+
 def detail_crawl_start(spark: SparkSession, sf_dir: str, run_ids: list[str] | None = None) -> DataFrame:
     """Detail requests with which the runs `run_ids` start: a run's seed URLs when its start lists
     hold any, otherwise the whole queue of pending listings, never both. The default runs are the
