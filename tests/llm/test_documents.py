@@ -155,6 +155,25 @@ def test_leaks_exact_edited_and_absent(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def scattered_edits(text, rate, r):
+    """Insertions, deletions and replacements of single characters, made up for the test."""
+    chars = list(text)
+    for at in sorted(r.sample(range(len(chars)), int(rate * len(chars))), reverse=True):
+        chars[at : at + 1] = r.choice(["", "é", r.choice("abcdefgh"), chars[at] + r.choice("abcdefgh")])
+    return "".join(chars)
+
+
+@pytest.mark.parametrize(("n_words", "rate", "least"), [(17, 0.1, 60), (17, 0.15, 60), (17, 0.2, 59), (17, 0.25, 57), (38, 0.12, 60), (56, 0.25, 59), (8, 0.15, 57)])
+def test_leaks_with_scattered_edits(n_words, rate, least):
+    r = random.Random(21)
+    texts = [" ".join(t.split()[:n_words]) for t in (" ".join(made_language("abcdefgh", 4, i)) for i in range(60))]
+    items = decontaminate.prepare(list(range(60)), texts)
+    around = made_language("abcdefgh", 60, 99)
+    docs = [f"{a} {scattered_edits(t, rate, r)} {a}" for a, t in zip(around, texts, strict=True)]
+    found = {(doc, item) for doc, item, _ in decontaminate.leaks_in(text_column(pa.array(docs)), items, 0.25)}
+    assert sum((i, i) in found for i in range(60)) >= least
+
+
 def test_fingerprints_by_hand_and_radius_by_brute_force(spark, odd):
     import xxhash
 

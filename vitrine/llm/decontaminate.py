@@ -1,11 +1,11 @@
 """Benchmark items that leaked into documents, found by embedding edit distance into Hamming distance.
 
-The CGK embedding walks through a text and writes down, at every step, the word it stands on; a
-random bit that depends on the step and the word says whether it moves on. Two texts that differ in
-a few edits fall into step again after each, so that their embeddings agree in most places. A few
-places, drawn at random, are the key of one hash table; several tables and walks find nearly every
-item-sized window of a document that is close to an item. The exact edit distance between the item
-and the best fitting part of the document decides.
+The CGK embedding walks through a text and writes down, at every step, the character it stands on; a
+random bit that depends on the step and the character says whether it moves on. Two texts that differ
+in a few edits fall into step again after each. A walk begins at every character; what it writes down
+at some of its steps is a key. Even where every fourth character is edited, some walks of an item
+and of its copy share a key. An alignment of the characters around it shows whether it met by chance,
+and then the exact edit distance between the whole item and the best fitting part decides.
 """
 
 from __future__ import annotations
@@ -18,116 +18,253 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.tables import read
-from vitrine.llm.text import LOWER, Words, mix, slices, text_column, words
-
-WALKS, SAMPLED = 2, 4
-#: Steps over which each table's places are drawn, three apart at least; about half as many words.
-SPANS = (10, 14, 18, 18, 24, 24)
-GAP = 3
-_random = np.random.default_rng(4)
-PLACES = [
-    [np.sort(_random.choice(span - GAP * (SAMPLED - 1) + SAMPLED - 1, SAMPLED, replace=False)) + np.arange(SAMPLED) * (GAP - 1) for span in SPANS]
-    for _ in range(WALKS)
-]
-MIN_WORDS = 5
-ITEMS_AT_ONCE = 20_000
-_STEP = np.uint64(0x9FB21C651E98DF25)
-
-
-def embedding_keys(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all tables for the windows that begin at each word, and the word on which the last
-    place of each key stands (past the end, if two places stand on one word); one row a table."""
-    n = len(hashed)
-    keys = np.zeros((WALKS * len(SPANS), n), np.uint64)
-    last = np.zeros((WALKS * len(SPANS), n), np.int64)
-    for walk, tables in enumerate(PLACES):
-        padded = np.append(mix(hashed + np.uint64(walk)), np.zeros(max(SPANS) + 1, np.uint64))
-        at = np.arange(n)
-        for step in range(max(SPANS)):
-            word = padded[at]
-            for i, places in enumerate(tables):
-                if step in places:
-                    row = walk * len(SPANS) + i
-                    keys[row] = (keys[row] + word) * _STEP
-                    last[row] = np.where((at == last[row]) & (step > places[0]), n, np.maximum(at, last[row]))
-            at = at + ((word >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    keys ^= mix(np.arange(len(keys), dtype=np.uint64))[:, None]
-    return keys, last
+from vitrine.llm.text import IS_SPACE, LOWER, slices, text_bytes, text_column
 
+#: Steps of each walk, and those whose character is left out of its key.
+STEPS = 16
+SKIPPED = ((5, 11), (8, 13), (4, 10))
+#: Walks of an item that see fewer characters make no key: too much other text shares them. Short items
+#: have few walks and so may use more of them.
+SEEN, SEEN_SHORT = 8, 5
+#: Characters aligned around a shared key, how far the copy may be shifted there, and the edits allowed.
+PIECE, SHIFT, PIECE_EDITS = 64, 16, 0.375
+#: Shorter items count as short.
+SHORT = 64
+ITEMS_AT_ONCE = 5_000
+BLOCK, CHUNK = 1 << 15, 1 << 13
+_STEP = np.uint32(0x9E3779B1)
 
-def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
-    """Least number of insertions, deletions and replacements that turn `item` into a part of `text`."""
-    place = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, c in enumerate(item):
-        best = np.minimum(row[:-1] + (text != c), row[1:] + 1)
-        row = np.minimum.accumulate(np.append(i + 1, best) - place) + place
-    return int(row.min())
+
+@dataclass
+class Characters:
+    """Characters of some texts, A-Z in lower case and white space as one space: a code and a 32-bit
+    hash of each, and where each text starts."""
+
+    code: np.ndarray
+    hash: np.ndarray
+    bounds: np.ndarray
+
+
+def characters(column: pa.Array) -> Characters:
+    """All characters of a `text_column`."""
+    raw, bounds = text_bytes(column)
+    data, space = LOWER[raw], IS_SPACE[raw]
+    data[space] = 32
+    keep = (data & 0xC0) != 0x80
+    keep[1:] &= ~(space[1:] & space[:-1])
+    padded = np.append(data, np.zeros(3, np.uint8))
+    at = np.flatnonzero(keep)
+    code = data[at].astype(np.uint32)
+    wide = np.flatnonzero(code >= 0xC0)
+    more = np.ones(len(wide), bool)
+    for k in (1, 2, 3):
+        following = padded[at[wide] + k]
+        more &= (following & 0xC0) == 0x80
+        code[wide] |= np.where(more, following, 0).astype(np.uint32) << np.uint32(8 * k)
+    hashed = (code + np.uint32(1)) * np.uint32(0x85EBCA6B)
+    hashed ^= hashed >> np.uint32(15)
+    hashed *= np.uint32(0xC2B2AE35)
+    hashed ^= hashed >> np.uint32(13)
+    return Characters(code, hashed, np.searchsorted(at, bounds))
+
+
+def embedding_keys(hashed: np.ndarray, walk: int) -> np.ndarray:
+    """Key of the walk that begins at each character. The last step is taken first: what a walk writes
+    down from some step on depends only on that step and on where it stands."""
+    if len(hashed) > BLOCK + STEPS:  # in blocks that stay in the processor's cache
+        parts = [embedding_keys(hashed[a : a + BLOCK + STEPS], walk)[:BLOCK] for a in range(0, len(hashed), BLOCK)]
+        return np.concatenate(parts)
+    hashed = hashed * np.uint32(2 * walk + 1)
+    bits = hashed ^ (hashed >> np.uint32(14))
+    key = np.zeros(len(hashed) + 1, np.uint32)
+    for step in range(STEPS - 1, -1, -1):
+        moves = -(bits >> np.uint32(step) & np.uint32(1))  # all bits set, or none
+        ahead = (key[1:] ^ key[:-1]) & moves
+        ahead ^= key[:-1]
+        if step not in SKIPPED[walk]:
+            ahead *= _STEP
+            ahead += hashed
+        key[:-1] = ahead
+    key ^= key >> np.uint32(15)
+    return key[:-1] * np.uint32(0x2C1B3C6D) + np.uint32(walk)
+
+
+def _seen(hashed: np.ndarray, walk: int) -> np.ndarray:
+    """Number of characters that the walk from each character stands on."""
+    hashed = hashed * np.uint32(2 * walk + 1)
+    bits = hashed ^ (hashed >> np.uint32(14))
+    last = np.arange(len(hashed) + 1)
+    for step in range(STEPS - 2, -1, -1):
+        last[:-1] = np.where((bits & np.uint32(1 << step)) != 0, last[1:], last[:-1])
+    return last[:-1] - np.arange(len(hashed)) + 1
 
 
-def _code_points(w: Words, first: int, last: int) -> np.ndarray:
-    """Words `first` to `last` - 1, in lower case with one space between them, as code points."""
-    parts = b" ".join([LOWER[w.data[w.start[i] : w.end[i]]].tobytes() for i in range(first, last)])
-    return np.frombuffer(parts.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
+    """Least number of insertions, deletions and replacements that turn `item` into a part of `text`.
+    Differences between neighbours in a column of the distance table are kept as bits (Myers)."""
+    size = len(item)
+    places: dict[int, int] = {}
+    for i, c in enumerate(item.tolist()):
+        places[c] = places.get(c, 0) | 1 << i
+    full, top = (1 << size) - 1, 1 << size - 1
+    up, down, distance, best = full, 0, size, size
+    for c in text.tolist():
+        equal = places.get(c, 0)
+        across = (((equal & up) + up) ^ up) | equal
+        more, less = down | (full & ~(across | up)), up & across
+        distance += bool(more & top) - bool(less & top)
+        best = min(best, distance)
+        more, less, equal = more << 1 & full, less << 1 & full, equal | down
+        up, down = less | (full & ~(equal | more)), more & equal
+    return best
 
 
 @dataclass
 class Items:
-    """Benchmark items ready for look-up: ids, code points, word hashes, and the tables' keys in
-    ascending order with the item and the word at which each window begins."""
+    """Benchmark items ready for look-up, their characters all in a row.
+
+    `keys` are those of their walks in ascending order, `begin` the character at which each walk
+    begins. For alignment, characters are in 64 classes, and `piece_bits` says for each piece and class
+    which of the piece's characters are of it.
+    """
 
     ids: list
-    chars: list[np.ndarray]
-    hashes: list[np.ndarray]
+    code: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
     keys: np.ndarray
-    item: np.ndarray
     begin: np.ndarray
     flags: np.ndarray
+    classes: np.ndarray
+    first_piece: np.ndarray
+    piece_start: np.ndarray
+    piece_size: np.ndarray
+    piece_bits: np.ndarray
 
 
-def prepare(ids: list, texts: pa.Array) -> Items:
-    w = words(text_column(texts))
-    first = np.append(0, np.cumsum(w.per_doc))
-    chars, hashes, found = [], [], []
-    for i in range(len(ids)):
-        a, b = first[i], first[i + 1]
-        chars.append(_code_points(w, a, b))
-        hashes.append(w.hash[a:b])
-        if b - a >= MIN_WORDS:
-            keys, last = embedding_keys(w.hash[a:b])
-            table, begin = np.nonzero(last < b - a)
-            found.append((keys[table, begin], np.full(len(begin), i), begin))
-    keys, item, begin = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, t) for t in (np.uint64, int, int))
+def prepare(ids: list, texts: list[str | None]) -> Items:
+    plain = [b" ".join((t or "").encode("utf-8", "replace").split()).decode("utf-8", "replace") for t in texts]
+    ids, plain = [i for i, t in zip(ids, plain, strict=True) if t], [t for t in plain if t]
+    c = characters(text_column(pa.array([t + "\0" for t in plain], pa.string())))
+    start, size = c.bounds[:-1], np.diff(c.bounds) - 1
+    ends = start + size
+    c.hash[ends] = 0x5BD1E995
+    item = np.repeat(np.arange(len(plain)), size + 1)
+    keys, begin = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for walk in range(len(SKIPPED)):
+        seen = _seen(c.hash, walk)
+        at = np.flatnonzero((seen >= np.where(size < SHORT, SEEN_SHORT, SEEN)[item]) & (np.arange(len(item)) + seen <= ends[item]))
+        keys.append(embedding_keys(c.hash, walk)[at])
+        begin.append(at)
+    keys, begin = np.concatenate(keys), np.concatenate(begin)
     order = np.argsort(keys, kind="stable")
     flags = np.zeros(1 << 22, bool)
-    flags[(keys >> np.uint64(42)).astype(np.int64)] = True
-    return Items(ids, chars, hashes, keys[order], item[order], begin[order], flags)
+    flags[keys >> np.uint32(10)] = True
+    # The most frequent characters have a class each, the others share one; class 0 is in no item.
+    classes = np.zeros(1 << 16, np.uint8)
+    found, n = np.unique(c.hash >> np.uint32(16), return_counts=True)
+    classes[found[np.argsort(-n, kind="stable")]] = np.minimum(np.arange(len(found)) + 1, 63)
+    pieces = np.maximum(0, -(-(size - PIECE) // (PIECE // 2))) + 1
+    first_piece = np.append(0, np.cumsum(pieces))
+    of = np.repeat(np.arange(len(plain)), pieces)
+    shift = np.minimum((np.arange(len(of)) - first_piece[of]) * (PIECE // 2), np.maximum(size[of] - PIECE, 0))
+    piece_start, piece_size = start[of] + shift, np.minimum(size[of], PIECE)
+    # A shorter piece stands in the upper bits; those below it match everything.
+    free = (PIECE - piece_size).astype(np.uint64)
+    bits = np.repeat(((np.uint64(1) << free) - np.uint64(1))[:, None], 64, axis=1)
+    kind = classes[c.hash >> np.uint32(16)]
+    for k in range(PIECE):
+        some = np.flatnonzero(k < piece_size)
+        bits[some, kind[piece_start[some] + k]] |= np.uint64(1) << (free[some] + np.uint64(k))
+    return Items(ids, c.code, start, size, keys[order], begin[order], flags, classes, first_piece, piece_start, piece_size, bits.ravel())
+
+
+def _met(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of places in `wanted` and in the ordered `keys` that hold the same key."""
+    low = np.searchsorted(keys, wanted, "left")
+    some = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == wanted) if len(keys) else np.zeros(0, np.int64)
+    low = low[some]
+    size = np.searchsorted(keys, wanted[some], "right") - low
+    return np.repeat(some, size), np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def leaks_in(w: Words, items: Items, max_distance: float) -> list[tuple[int, int, float]]:
+def _piece_edits(kind: np.ndarray, begin: np.ndarray, piece: np.ndarray, items: Items, steps: int) -> np.ndarray:
+    """Edit distance between each piece and the best fitting part of the `steps` characters from `begin`
+    on, for all pairs at once; characters of one class count as equal."""
+    size = items.piece_size[piece]
+    up = ~((np.uint64(1) << (PIECE - size).astype(np.uint64)) - np.uint64(1))
+    down = np.zeros(len(piece), np.uint64)
+    distance, best, row = size.astype(np.uint64), size.astype(np.uint64), piece * 64
+    text = kind[np.arange(steps)[:, None] + begin] + row
+    one, top = np.uint64(1), np.uint64(63)
+    across, more, less, bit = (np.empty_like(up) for _ in range(4))
+    for signs in text:
+        equal = items.piece_bits[signs]
+        np.bitwise_and(equal, up, out=across)
+        across += up
+        across ^= up
+        across |= equal
+        np.bitwise_and(up, across, out=less)
+        np.bitwise_or(across, up, out=more)
+        np.invert(more, out=more)
+        more |= down
+        distance += np.right_shift(more, top, out=bit)
+        distance -= np.right_shift(less, top, out=bit)
+        np.minimum(best, distance, out=best)
+        equal |= down
+        more <<= one
+        less <<= one
+        np.bitwise_or(equal, more, out=up)
+        np.invert(up, out=up)
+        up |= less
+        np.bitwise_and(more, equal, out=down)
+    return best
+
+
+def _candidates(c: Characters, items: Items) -> np.ndarray:
+    """Text number, item number and character at which the item may begin, in steps of `SHIFT`, for all
+    shared keys around which the characters can be aligned."""
+    met = []
+    for walk in range(len(SKIPPED)):
+        keys = embedding_keys(c.hash, walk)
+        at = np.flatnonzero(items.flags[keys >> np.uint32(10)])
+        of, match = _met(items.keys, keys[at])
+        begin, at = items.begin[match], at[of]
+        item = np.searchsorted(items.start, begin, "right") - 1
+        first, last = items.first_piece[item], items.first_piece[item + 1] - 1
+        piece = np.clip(first + (begin - items.start[item] - PIECE // 4) // (PIECE // 2), first, last)
+        met.append(piece << 36 | (at - begin + items.piece_start[piece] + PIECE + 4) // 8)
+    met = np.sort(np.concatenate(met))
+    met = met[np.append(True, met[1:] != met[:-1])] if len(met) else met
+    piece, place = met >> 36, (met & (1 << 36) - 1) * 8 - PIECE
+    steps = PIECE + 2 * SHIFT + 8
+    kind = np.concatenate([np.zeros(PIECE + SHIFT + 4, np.uint8), items.classes[c.hash >> np.uint32(16)], np.zeros(steps + PIECE, np.uint8)])
+    near = [np.zeros(0, bool)]
+    for a in range(0, len(piece), CHUNK):
+        part = piece[a : a + CHUNK]
+        edits = _piece_edits(kind, place[a : a + CHUNK] + PIECE, part, items, steps)
+        near.append(edits <= PIECE_EDITS * items.piece_size[part])
+    near = np.concatenate(near)
+    piece, place = piece[near], place[near]
+    item = np.searchsorted(items.first_piece, piece, "right") - 1
+    doc = np.searchsorted(c.bounds, np.clip(place + items.piece_size[piece] // 2, 0, len(c.code) - 1), "right") - 1
+    begin = place - (items.piece_start[piece] - items.start[item])
+    return np.unique(np.stack([doc, item, begin // SHIFT * SHIFT], axis=1), axis=0)
+
+
+def leaks_in(column: pa.Array, items: Items, max_distance: float) -> list[tuple[int, int, float]]:
     """Text number, item number and edit distance per character of the item, for each leak."""
-    if not len(w.start) or not len(items.keys):
+    c = characters(column)
+    if not len(c.code) or not len(items.ids):
         return []
-    keys, _ = embedding_keys(w.hash)
-    table, at = np.nonzero(items.flags[(keys >> np.uint64(42)).astype(np.int64)])
-    wanted = keys[table, at]
-    low, high = np.searchsorted(items.keys, wanted, "left"), np.searchsorted(items.keys, wanted, "right")
-    size = high - low
-    match = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-    at = np.repeat(at, size)
-    bounds = np.append(0, np.cumsum(w.per_doc))
-    candidates = np.unique(np.stack([w.doc[at], items.item[match], (at - items.begin[match]) // 4 * 4], axis=1), axis=0)
     best: dict[tuple[int, int], float] = {}
-    for doc, item, start in candidates.tolist():
-        hashes, chars = items.hashes[item], items.chars[item]
+    for doc, item, begin in _candidates(c, items).tolist():
         if best.get((doc, item)) == 0:
             continue
-        slack = 4 + len(hashes) // 4
-        first, last = max(bounds[doc], start - slack), min(bounds[doc + 1], start + len(hashes) + slack + 4)
-        # Fewer equal words than this cannot be within the distance, unless nearly every word has a change.
-        if np.isin(hashes, w.hash[first:last]).mean() < 0.4:
-            continue
-        distance = edit_distance_within(chars, _code_points(w, first, last)) / len(chars)
+        size = int(items.size[item])
+        slack = int(max_distance * size) + SHIFT
+        text = c.code[max(c.bounds[doc], begin - slack) : min(c.bounds[doc + 1], begin + size + slack + SHIFT)]
+        distance = edit_distance_within(items.code[items.start[item] : items.start[item] + size], text) / size
         if distance <= max_distance:
             best[doc, item] = min(distance, best.get((doc, item), 1.0))
     return [(doc, item, distance) for (doc, item), distance in best.items()]
@@ -140,9 +277,9 @@ def find_leaks(
     some part of the document is within `max_distance` edits per character of the item; upper and
     lower case of A-Z and the kind of white space don't count.
 
-    Null and empty texts leak nothing, nor do items of fewer than five words, which prove no leak.
-    Repeated rows give repeated results. The items are the query set: they are looked up in blocks
-    of 20,000, one pass over the documents each, so what is sent to the tasks is bounded.
+    Null and empty texts leak nothing. Repeated rows give repeated results. An item is found if it
+    shares a key, so a few that are short or close to `max_distance` stay unfound. The items are the query set: they are looked up in blocks
+    of 5,000, one pass over the documents each, so what is sent to the tasks is bounded.
     """
     spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -157,7 +294,7 @@ def find_leaks(
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, column in slices(batch):
-                    leaks = leaks_in(words(column), shared.value, max_distance)
+                    leaks = leaks_in(column, shared.value, max_distance)
                     at = pa.array([x[0] for x in leaks], pa.int64())
                     ids = pa.array([shared.value.ids[x[1]] for x in leaks], ids_type)
                     yield pa.RecordBatch.from_arrays([part.column(0).take(at), ids, pa.array([x[2] for x in leaks], pa.float64())], ["key", "item_id", "distance"])
@@ -168,10 +305,10 @@ def find_leaks(
     for row in benchmark.select("item_id", "text").toLocalIterator():
         block.append(row)
         if len(block) == ITEMS_AT_ONCE:
-            out = out.unionByName(search(prepare([r[0] for r in block], pa.array([r[1] for r in block], pa.string()))))
+            out = out.unionByName(search(prepare([r[0] for r in block], [r[1] for r in block])))
             block = []
     if block:
-        out = out.unionByName(search(prepare([r[0] for r in block], pa.array([r[1] for r in block], pa.string()))))
+        out = out.unionByName(search(prepare([r[0] for r in block], [r[1] for r in block])))
     return out.withColumnRenamed("key", key)
 
 
