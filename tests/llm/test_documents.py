@@ -174,6 +174,15 @@ def test_leaks_with_scattered_edits(n_words, rate, least):
     assert sum((i, i) in found for i in range(60)) >= least
 
 
+def test_short_items_word_for_word(spark):
+    text = "Once a grey heron stood (very still) beside our pond."
+    items = [" ".join(text.split()[1 : 1 + n]) for n in range(1, 9)] + ["pond", "STILL", "on", "heron sat", "日本"]
+    docs = spark.createDataFrame([(1, text), (2, "nothing of it"), (3, "これは日本語です")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(x["doc_id"], x["item_id"]) for x in decontaminate.find_leaks(docs, benchmark).collect() if x["distance"] == 0}
+    assert found == {*((1, i) for i in range(10)), (3, 12)}
+
+
 def test_fingerprints_by_hand_and_radius_by_brute_force(spark, odd):
     import xxhash
 

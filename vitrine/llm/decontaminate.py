@@ -6,6 +6,8 @@ in a few edits fall into step again after each. A walk begins at every character
 at some of its steps is a key. Even where every fourth character is edited, some walks of an item
 and of its copy share a key. An alignment of the characters around it shows whether it met by chance,
 and then the exact edit distance between the whole item and the best fitting part decides.
+
+Items with too few characters for that are also found as they are, character by character.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.tables import read
-from vitrine.llm.text import IS_SPACE, LOWER, slices, text_bytes, text_column
+from vitrine.llm.text import IS_SPACE, LOWER, mix, slices, text_bytes, text_column
 
 #: Steps of each walk, and those whose character is left out of its key.
 STEPS = 16
@@ -28,7 +30,7 @@ SKIPPED = ((5, 11), (8, 13), (4, 10))
 SEEN, SEEN_SHORT = 8, 5
 #: Characters aligned around a shared key, how far the copy may be shifted there, and the edits allowed.
 PIECE, SHIFT, PIECE_EDITS = 64, 16, 0.375
-#: Shorter items count as short.
+#: Shorter items are also looked up as they are.
 SHORT = 64
 ITEMS_AT_ONCE = 5_000
 BLOCK, CHUNK = 1 << 15, 1 << 13
@@ -125,7 +127,7 @@ class Items:
 
     `keys` are those of their walks in ascending order, `begin` the character at which each walk
     begins. For alignment, characters are in 64 classes, and `piece_bits` says for each piece and class
-    which of the piece's characters are of it.
+    which of the piece's characters are of it. `exact` has the short items' digests by their length.
     """
 
     ids: list
@@ -140,6 +142,20 @@ class Items:
     piece_start: np.ndarray
     piece_size: np.ndarray
     piece_bits: np.ndarray
+    exact: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _digests(hashed: np.ndarray, size: int) -> np.ndarray:
+    """Digest of the `size` characters from each one on that has as many."""
+    out, done = np.zeros(max(0, len(hashed) - size + 1), np.uint64), 0
+    power, width = mix(hashed.astype(np.uint64)), 1
+    while width <= size:  # `power` digests `width` characters, a power of two
+        if size & width:
+            out = mix(out + power[done : done + len(out)])
+            done += width
+        power = mix(power[: len(power) - width] * np.uint64(3) + power[width:]) if len(power) > width else power[:0]
+        width *= 2
+    return out
 
 
 def prepare(ids: list, texts: list[str | None]) -> Items:
@@ -176,7 +192,13 @@ def prepare(ids: list, texts: list[str | None]) -> Items:
     for k in range(PIECE):
         some = np.flatnonzero(k < piece_size)
         bits[some, kind[piece_start[some] + k]] |= np.uint64(1) << (free[some] + np.uint64(k))
-    return Items(ids, c.code, start, size, keys[order], begin[order], flags, classes, first_piece, piece_start, piece_size, bits.ravel())
+    exact = {}
+    for length in np.unique(size[size < SHORT]).tolist():
+        these = np.flatnonzero(size == length)
+        digests = _digests(c.hash, length)[start[these]]
+        by = np.argsort(digests)
+        exact[length] = digests[by], these[by]
+    return Items(ids, c.code, start, size, keys[order], begin[order], flags, classes, first_piece, piece_start, piece_size, bits.ravel(), exact)
 
 
 def _met(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,12 +274,30 @@ def _candidates(c: Characters, items: Items) -> np.ndarray:
     return np.unique(np.stack([doc, item, begin // SHIFT * SHIFT], axis=1), axis=0)
 
 
+def _exact(c: Characters, items: Items) -> Iterator[tuple[int, int]]:
+    """Text number and item number for each short item that stands in a text as it is, not within a
+    longer word. Signs of scripts without spaces between words need none around them."""
+    if not items.exact:
+        return
+    letter = np.isin(c.code, [*range(48, 58), *range(97, 123)]) | ((c.code & 0xFF >= 0xC3) & (c.code & 0xFF < 0xE0))
+    joined = np.append(False, letter[1:] & letter[:-1])
+    joined[c.bounds[:-1][c.bounds[:-1] < len(joined)]] = False
+    joined = np.append(joined, False)
+    for length, (digests, item) in items.exact.items():
+        found = _digests(c.hash, length)
+        at = np.flatnonzero(np.isin(found, digests))
+        doc = np.searchsorted(c.bounds, at, "right") - 1
+        whole = (at + length <= c.bounds[doc + 1]) & ~joined[at] & ~joined[at + length]
+        of, match = _met(digests, found[at[whole]])
+        yield from set(zip(doc[whole][of].tolist(), item[match].tolist(), strict=True))
+
+
 def leaks_in(column: pa.Array, items: Items, max_distance: float) -> list[tuple[int, int, float]]:
     """Text number, item number and edit distance per character of the item, for each leak."""
     c = characters(column)
     if not len(c.code) or not len(items.ids):
         return []
-    best: dict[tuple[int, int], float] = {}
+    best = dict.fromkeys(_exact(c, items), 0.0)
     for doc, item, begin in _candidates(c, items).tolist():
         if best.get((doc, item)) == 0:
             continue
@@ -277,8 +317,9 @@ def find_leaks(
     some part of the document is within `max_distance` edits per character of the item; upper and
     lower case of A-Z and the kind of white space don't count.
 
-    Null and empty texts leak nothing. Repeated rows give repeated results. An item is found if it
-    shares a key, so a few that are short or close to `max_distance` stay unfound. The items are the query set: they are looked up in blocks
+    Null and empty texts leak nothing. Repeated rows give repeated results. Items of any length are found
+    where they stand as they are; an edited one is found if it shares a key, so a few that are short and
+    close to `max_distance` stay unfound. The items are the query set: they are looked up in blocks
     of 5,000, one pass over the documents each, so what is sent to the tasks is bounded.
     """
     spark = docs.sparkSession
