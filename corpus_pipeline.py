@@ -32,16 +32,27 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(COLUMNS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, `row`, written so that it stays the same: ids may
+    be null or repeated."""
+    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least id."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """One document of each group of near duplicates: that with the least id. One without an id is
+    kept only if none of its group has any."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, key="row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item, not even an edited one."""
-    leaks = decontaminate.find_leaks(docs, read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read(spark, folder, "benchmark"), key="row")
+    return rows.join(leaks.select("row"), "row", "left_anti").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

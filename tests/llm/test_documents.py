@@ -237,3 +237,20 @@ def test_pipeline_drops_and_keeps(spark):
         before, docs = docs.count(), out
         assert 0 < out.count() <= before
     assert corpus_pipeline.run(spark, folder).count() == docs.count()
+
+
+def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    one, two, three, leak, other = made_language("abcdefgh", 5, 31)
+    rows = [(None, one), (None, two), (5, two), (3, two), (7, three), (7, three), (7, other), (None, f"{other[:50]} {leak}"), (8, leak), (None, None)]
+    docs = spark.createDataFrame([(i, t, "xx", "made", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(df):
+        return Counter((x["doc_id"], x["text"]) for x in df.collect())
+
+    kept = left(corpus_pipeline.keep_one_of_each(spark, docs.filter("text is null or not contains(text, '" + leak + "')"), str(tmp_path)))
+    assert kept == Counter([(None, one), (3, two), (7, three), (7, other), (None, None)])
+    clean = left(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)))
+    assert clean == Counter(rows[:7] + rows[9:])
