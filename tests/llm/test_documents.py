@@ -81,6 +81,27 @@ def test_languages_of_held_out_and_mixed_texts(spark, odd):
     assert {r["lang_pred"] for r in language_id.predict(odd, nothing).collect()} == {"und"}
 
 
+def test_languages_of_short_and_unspaced_texts(spark):
+    r = random.Random(8)
+    letters = {"aa": "abcdefgh", "bb": "mnopqrst", "ja": "あいうえおかきくけこ日本語", "th": "กขคงจฉชซ", "zh": "的一是不了人我在有中国"}
+    rows = []
+    for i in range(600):
+        lang = sorted(letters)[i % 5]
+        word = "".join(r.choice(letters[lang]) for _ in range(12))
+        rows.append((i, word if lang in ("ja", "th", "zh") else f"{word[:5]} {word[5:]}", lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs.filter("doc_id < 400"))
+    found = language_id.predict(docs.filter("doc_id >= 400"), model).collect()
+    assert all(x["lang_pred"] == x["lang"] and x["score"] >= 0.5 for x in found)
+
+
+def test_every_language_is_learned(spark):
+    r = random.Random(9)
+    rows = [(i, f"{chr(0x4E00 + i % 230) * 3} {r.choice('abc')}", f"l{i % 230:03}") for i in range(1380)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.labels) == 230
+
+
 def test_base_score_and_gain_of_the_language_model(spark):
     texts = [t.replace(" ", " of ", 3) for t in made_language("abcdefgh", 2000, 5) + made_language("stuvwxyz", 2000, 6)]
     docs = spark.createDataFrame([*enumerate(texts), (9000, None), (9001, "")], "doc_id long, text string")

@@ -5,6 +5,7 @@ beginnings and endings (affixes) and of its three-byte sequences. Learned transi
 the language changes from one word to the next, and forward-backward turns both into each word's
 probabilities, given its whole text. The model is fitted on texts of known language; runs of words
 from different texts are put one after another, so that it also learns to follow code-switching.
+In scripts without spaces between words, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import read, residue, sample_by_label
-from vitrine.llm.text import LOWER, Words, affix_hash, mix, slices, sums, text_column, words
+from vitrine.llm.text import LOWER, SLICE_BYTES, Words, affix_hash, mix, slices, split_unspaced, sums, text_column, words
 
 BUCKETS = 1 << 16
 RUN, STEPS = 16, 64
@@ -121,29 +122,33 @@ def marginals(scores: np.ndarray, begins: np.ndarray, change: np.ndarray) -> np.
 
 def fit(texts: pa.Array, languages: list[str], rounds: int = 4, rate: float = 0.3, seed: int = 1) -> Crf:
     """Fit on texts and their languages: gradient ascent (with per-weight steps) on the chains'
-    likelihood, over runs of `RUN` words put together at random into chains of `STEPS` words."""
+    likelihood, over runs of up to `RUN` words put together at random into chains of `STEPS` words."""
     labels = sorted(set(languages))
     k = len(labels)
     weights, change = np.zeros((BUCKETS, k)), np.zeros((k, k))
     model = Crf(labels, weights, change)
-    w = words(text_column(texts))
+    w = split_unspaced(words(text_column(texts)))
     place = np.arange(len(w.start)) - np.searchsorted(w.doc, w.doc, "left")
     count = w.per_doc[w.doc]
-    run_start = np.flatnonzero((place % RUN == 0) & (place + RUN <= count))
-    target = np.array([labels.index(x) for x in languages])
-    if k < 2 or len(run_start) < STEPS // RUN:
+    run_start = np.flatnonzero(place % RUN == 0)
+    run_size = np.minimum(RUN, (count - place)[run_start])
+    number = {x: i for i, x in enumerate(labels)}
+    target = np.array([number[x] for x in languages])
+    if k < 2 or not len(run_start):
         return model
     features = _word_features(w)
     inner, owner = _inner_features(w)
     inner_first = np.searchsorted(owner, np.arange(len(w.start) + 1))
     random = np.random.default_rng(seed)
     seen, seen_change = np.full(weights.shape, 1e-6), np.full((k, k), 1e-6)
-    chains = 512
+    chains = max(1, 512 * 32**2 // max(32, k) ** 2)  # fewer at once where there are many languages
     for _ in range(rounds):
-        order = random.permutation(run_start)
-        order = order[: len(order) // (STEPS // RUN) * (STEPS // RUN)]
-        for part in np.array_split(order.reshape(-1, STEPS // RUN), max(1, len(order) // (STEPS // RUN) // chains)):
-            at = (part[:, :, None] + np.arange(RUN)).reshape(-1)
+        order = random.permutation(len(run_start))
+        size = run_size[order]
+        line = np.repeat(run_start[order] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        line = np.resize(line, (-(-len(line) // STEPS), STEPS))  # the last chain is filled up from the beginning
+        for part in np.array_split(line, max(1, len(line) // chains)):
+            at = part.reshape(-1)
             spans = inner_first[at + 1] - inner_first[at]
             of = np.repeat(np.arange(len(at)), spans)
             pieces = inner[np.repeat(inner_first[at] - np.cumsum(spans) + spans, spans) + np.arange(len(of))]
@@ -214,11 +219,12 @@ def predict(docs: DataFrame, model: Crf, text: str = "text") -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        limit = SLICE_BYTES * 32**2 // max(32, len(m.labels)) ** 2
         for batch in batches:
-            for part, column in slices(batch, text):
+            for part, column in slices(batch, text, limit):
                 n = len(part)
                 letters = np.asarray(pc.match_substring_regex(column, r"\p{L}"))
-                w = words(column)
+                w = split_unspaced(words(column))
                 share = np.zeros((n, max(1, len(m.labels))))
                 if len(w.start) and m.labels:
                     begins = np.append(True, w.doc[1:] != w.doc[:-1])

@@ -30,13 +30,12 @@ def residue(key: str | Column, modulus: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % modulus, F.lit(0))
 
 
-def sample_by_label(df: DataFrame, key: str, label: Column, per_label: int, max_labels: int = 200) -> DataFrame:
-    """About `per_label` rows of each of the `max_labels` most frequent labels (all, if there are
-    fewer), chosen by a hash of `key`, with the label as column `label` and the number of
-    rows that each stands for as `times`. One small count comes to the driver; the rows are then
+def sample_by_label(df: DataFrame, key: str, label: Column, per_label: int) -> DataFrame:
+    """About `per_label` rows of each label (all, if there are fewer), chosen by a hash of `key`, with
+    the label as column `label` and the number of rows that each stands for as `times`. One small count comes to the driver; the rows are then
     filtered where they are read."""
     labelled = df.withColumn("label", label).filter(F.col("label").isNotNull())
-    counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels).collect()
+    counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").collect()
     if not counts:
         return labelled.withColumn("times", F.lit(1.0)).limit(0)
     rate = F.create_map(*[F.lit(x) for row in counts for x in (row["label"], min(1.0, per_label / row["count"]))])

@@ -116,10 +116,34 @@ def words(column: pa.Array) -> Words:
     inner = bounds[(bounds > 0) & (bounds <= len(data))]
     stop[inner - 1] = True
     end = np.flatnonzero(~space & stop) + 1
-    values = _BYTE_VALUES[LOWER[data]] * _power(_BASE, len(data))
-    hashed = np.add.reduceat(values, start) * _power(_BASE_INVERSE, len(data))[start]
     doc = np.searchsorted(bounds, start, "right") - 1
-    return Words(data, bounds, start, end, doc, mix(hashed))
+    return Words(data, bounds, start, end, doc, _hashes(data, start))
+
+
+def _hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next, white space left out."""
+    values = _BYTE_VALUES[LOWER[data]] * _power(_BASE, len(data))
+    return mix(np.add.reduceat(values, start) * _power(_BASE_INVERSE, len(data))[start])
+
+
+def split_unspaced(w: Words) -> Words:
+    """`w` with every character of a script that puts no spaces between words as a word of its own:
+    Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese."""
+    lead = np.flatnonzero(w.data >= 0xE0)
+    if not len(lead):
+        return w
+    first, second = w.data[lead], np.append(w.data, np.uint8(0))[lead + 1]
+    south = (first == 0xE0) & (second >= 0xB8) | (first == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    east = (first >= 0xE3) & (first <= 0xE9) | (first == 0xF0) & (second >= 0xA0) & (second <= 0xB3)
+    lead = lead[south | east]
+    if not len(lead):
+        return w
+    cuts = np.union1d(lead, lead + np.where(w.data[lead] == 0xF0, 4, 3))
+    owner = np.searchsorted(w.start, cuts, "right") - 1
+    start = np.union1d(w.start, cuts[cuts < w.end[owner]])
+    owner = np.searchsorted(w.start, start, "right") - 1
+    end = np.minimum(w.end[owner], np.append(start[1:], len(w.data)))
+    return Words(w.data, w.bounds, start, end, w.doc[owner], _hashes(w.data, start))
 
 
 def affix_hash(w: Words, n: int, last: bool) -> np.ndarray:
