@@ -9,6 +9,8 @@ so that a stage that fails can lose no more than its own work.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,17 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number of its own for each row, `row`, written so that it stays the same: ids may
-    be null or repeated."""
-    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    be null or repeated. The numbers are in order of id, and those of rows without an id come last."""
+    size = F.lit(Decimal(1 << 63))
+    row = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), size) * size + F.monotonically_increasing_id()
+    return written(docs.select(*COLUMNS, row.cast("decimal(38,0)").alias("row")), "numbered")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: that with the least id. One without an id is
     kept only if none of its group has any."""
     rows = numbered(docs)
-    groups = near_duplicates.near_duplicate_groups(rows, key="row").select("row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    kept = near_duplicates.near_duplicate_groups(rows, key="row").filter("kept")
     return rows.join(kept.select("row"), "row", "left_semi").select(COLUMNS)
 
 
