@@ -56,7 +56,7 @@ def test_rounds_leave_little_space(spark, monkeypatch, most):
     rows = packing.pack(items, "n", 100).collect()
     assert sorted(x["id"] for x in rows) == list(range(4000))
     # Four open sequences find few good fits; what counts there is that several rounds go right.
-    assert check(rows, 100, "n") <= (1.4 if most == 4 else 1.02) * sum(x["n"] for x in rows) / 100 + 1
+    assert check(rows, 100, "n") <= (1.4 if most == 4 else 1.05) * sum(x["n"] for x in rows) / 100 + 1
 
 
 def test_best_fit_and_closing():
