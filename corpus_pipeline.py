@@ -9,8 +9,6 @@ so that a stage that fails can lose no more than its own work.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +34,19 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number of its own for each row, `row`, written so that it stays the same: ids may
-    be null or repeated. The numbers are in order of id, and those of rows without an id come last."""
-    size = F.lit(Decimal(1 << 63))
-    row = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), size) * size + F.monotonically_increasing_id()
-    return written(docs.select(*COLUMNS, row.cast("decimal(38,0)").alias("row")), "numbered")
+    be null or repeated. Ids that occur once are doubled, which keeps their order; other rows get odd
+    numbers of no particular order, above those of ordinary ids."""
+    doc_id = F.col("doc_id").cast("long")
+    repeated = written(docs.groupBy(doc_id.alias("again")).count().filter("count > 1").select("again"), "repeated-ids")
+    own = F.when(F.col("again").isNull() & doc_id.between(-(1 << 62), (1 << 62) - 1), 2 * doc_id)
+    other = F.lit((1 << 62) + 1) + 2 * F.monotonically_increasing_id()
+    rows = docs.select(*COLUMNS).join(repeated, doc_id == F.col("again"), "left")
+    return written(rows.select(*COLUMNS, F.coalesce(own, other).alias("row")), "numbered")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least id. One without an id is
-    kept only if none of its group has any."""
+    """One document of each group of near duplicates: that with the least id among those whose id is their
+    own, if there are any."""
     rows = numbered(docs)
     kept = near_duplicates.near_duplicate_groups(rows, key="row").filter("kept")
     return rows.join(kept.select("row"), "row", "left_semi").select(COLUMNS)
