@@ -135,6 +135,13 @@ SILVER_CATALOG_COLS = [
 ]
 
 
+# Named when the table is read, since a build without rows leaves no file to take it from.
+SILVER_CATALOG_SCHEMA = (
+    f"uid string, version_no int, dt date, page_id bigint, pos int, {FP} string, price decimal(14,2), "
+    "old_price decimal(14,2), municipality string, title string, scraped_date timestamp"
+)
+
+
 def silver_catalog_rows(new: DataFrame) -> DataFrame:
     """Typed rows of the new versions of identified listings."""
     features = F.flatten(F.map_values(F.from_json("characteristics_json", CHARACTERISTICS_TYPE)))
@@ -163,7 +170,7 @@ def write_silver_catalog(rows: DataFrame, path: str, start: str | None = None) -
 
 
 def read_silver_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SILVER_CATALOG_COLS, "scraped_date")
+    return spark.read.schema(SILVER_CATALOG_SCHEMA).parquet(path).select(*SILVER_CATALOG_COLS, "scraped_date")
 
 
 def silver_catalog_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -363,6 +370,43 @@ def partial_rebuild(spark: SparkSession, sf_dir: str, start: str = "2026-05-01")
     return out.select("uid", "version_no", "dt", FP, "price")
 
 
+CONTENT = ["uid", "dt", FP, "municipality", "title", "price"]
+
+
+def build_difference(before: DataFrame, after: DataFrame, content: list[str]) -> DataFrame:
+    """Every content that two builds of a table hold a different number of times, null equal to null,
+    with both numbers. Each build is counted first, so that only counts meet."""
+    def counted(build: DataFrame, name: str) -> DataFrame:
+        other = "rows_after" if name == "rows_before" else "rows_before"
+        return build.groupBy(*content).agg(F.count(F.lit(1)).alias(name)).withColumn(other, F.lit(0).cast("long"))
+
+    both = counted(before, "rows_before").unionByName(counted(after, "rows_after"))
+    totals = both.groupBy(*content).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
+    return totals.filter(F.col("rows_before") != F.col("rows_after"))
+
+
+def largest_run(enc: DataFrame) -> str | None:
+    """The run with the most catalog pages; of several, the one whose id comes first as text."""
+    runs = enc.groupBy("run_id").agg(F.count_distinct("page_id").alias("pages")).orderBy(F.desc("pages"), "run_id").first()
+    return runs and runs["run_id"]
+
+
+def withdraw_run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the silver versions without one crawl run, by default the largest, and return every row that
+    this adds, removes or repeats differently. Pages are parsed once; the landed raw lines stay as they are."""
+    t = C.tables(spark, sf_dir)
+    root = C.work_dir(spark, "withdraw_run")
+    run_id = run_id or largest_run(t.pages.filter(F.col("spider") == "catalog"))
+    land_raw(raw_catalog_lines(C.encounters(t)), f"{root}/raw")
+    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw"), "raw_encounters")
+    seed, path = VS.stored_state(t.catalog_data), f"{root}/silver_catalog_events"
+    write_silver_catalog(silver_catalog_rows(VS.detect_changes(enc, seed)), path)
+    before = C.materialize(spark, read_silver_catalog(spark, path), "silver_before")
+    kept = enc.filter(~F.col("run_id").eqNullSafe(F.lit(run_id)))
+    write_silver_catalog(silver_catalog_rows(VS.detect_changes(kept, seed)), path)
+    return build_difference(before, read_silver_catalog(spark, path), CONTENT)
+
+
 def rebuild_silver(spark: SparkSession, root: str, seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace the silver tables under `root` by a build from its raw lines alone, compared with the
     stored versions of `seed` when given. Returns the parsed encounters and detail rows."""
