@@ -64,3 +64,11 @@ def test_page_bodies_never_shuffled(spark, folder, job):
     assert shuffles
     for columns in shuffles:
         assert "html" not in columns
+
+
+@pytest.mark.parametrize("job", [page_jobs.fingerprint_state, page_jobs.explode_listings, page_jobs.project_details, page_jobs.next_page_urls])
+def test_each_page_is_parsed_once(spark, folder, job):
+    """The embedded text is searched for and parsed in one place of the plan, not once for each use."""
+    text = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") == 1
+    assert text.count("regexp_extract_all(") <= 1 and text.count("</(?i:script)") <= 1

@@ -1,6 +1,7 @@
 """Rules of extraction, graphs and the lake on small made-up rows."""
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -51,7 +52,34 @@ def test_components_of_a_long_chain_and_a_cycle(spark):
     assert labels == {i: 0 if i <= 300 else 302 if i in (302, 303) else i for i in range(305)}
     links = spark.createDataFrame([*chain, (301, 302), (302, 301)], "src long, dst long")
     ends = {r["node"]: (r["end"], r["steps"]) for r in follow_links(spark, nodes, links).collect()}
-    assert ends == {i: (300, 300 - i) if i <= 300 else (i, 0) for i in range(305) if i not in (301, 302)}
+    assert ends == {i: (300, 300 - i) if i <= 300 else (i, 0) for i in range(305)} | {301: (302, 1), 302: (301, 1)}
+    # A chain into a loop ends at the last node before one comes again.
+    loop = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 5), (5, 3), (9, 9)], "src long, dst long")
+    ends = {r["node"]: (r["end"], r["steps"]) for r in follow_links(spark, loop.selectExpr("src as node"), loop).collect()}
+    assert ends == {1: (5, 4), 2: (5, 3), 3: (5, 2), 4: (3, 2), 5: (4, 2), 9: (9, 0)}
+
+
+def test_stored_fingerprints_with_numbers_and_without_pricing(spark):
+    def row(i, pricing, old, badge=0):
+        return i, "5", pricing, old, badge
+
+    rows = [row(1, '{"price": 9, "old_price": 12}', "12"), row(2, '{"price": 9, "old_price": "12"}', "12"), row(3, "[]", None), row(4, None, None), row(5, '{"price": 9, "old_price": 12}', "13")]
+    found = version_jobs.recomputed_fingerprint(spark.createDataFrame(rows, "id int, uid string, pricing string, old_price string, price_reduction_badge int"))
+    texts = {
+        1: '{"uid": "5", "watched": {"old_price": 12, "price_reduction_badge": 0, "pricing": {"old_price": 12, "price": 9}}}',
+        2: '{"uid": "5", "watched": {"old_price": "12", "price_reduction_badge": 0, "pricing": {"old_price": "12", "price": 9}}}',
+        5: '{"uid": "5", "watched": {"old_price": "13", "price_reduction_badge": 0, "pricing": {"old_price": 12, "price": 9}}}',
+    }
+    assert {r["id"]: r["recomputed"] for r in found.collect()} == {i: i in texts and hashlib.sha256(texts[i].encode()).hexdigest() or None for i in range(1, 6)}
+
+
+@pytest.mark.parametrize("label, key", [(0, "n"), (False, "n"), ([], "n"), ({}, "n"), ("", "n"), (None, "n"), ("0", "0"), (7, "7")])
+def test_falsy_labels_give_way_to_names(spark, label, key):
+    named = [{"name": "re_complex_features", "label": label, "value": "a,b"}, {"name": "n", "label": label, "value": "v"}]
+    html = catalog_html(catalog({"listId": 1, "properties": named}))
+    row = X.catalog_encounters(pages_df(spark, [page(1, html)])).first()
+    assert row["characteristics"] == {"re_complex_features" if key == "n" else key: ["a", "b"]}
+    assert row["details"] == ({} if key == "n" else {key: "v"})
 
 
 def test_range_rebuild_clears_days_that_lost_their_rows(spark):

@@ -45,11 +45,13 @@ FLAGS = [("professional_ad", "professionalAd"), *BADGES]
 DEFAULT_TZ = "America/Sao_Paulo"
 
 
-def _only_value(body: Column, ddl: str) -> Column:
-    """The text's JSON object, null unless the whole text is that one value. It is read as the only
-    element of an array, which any text after the value breaks, but for a closing bracket."""
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{ddl}>>")
-    return F.when((F.size(parsed) == 1) & F.rtrim(F.translate(body, "\t\r\n", "   ")).endswith("}"), F.get(parsed, F.lit(0)))
+def _with_only_value(df: DataFrame, body: str, ddl: str, name: str) -> DataFrame:
+    """Adds the JSON object in the column `body` as `name`, null unless the whole text is that one value.
+    It is read as the only element of an array, which any text after the value breaks, but for a closing
+    bracket. The array is a column of its own, so that the text is parsed once."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{ddl}>>")
+    whole = (F.size("_values") == 1) & F.rtrim(F.col(body), F.lit(" \t\r\n")).endswith("}")
+    return df.withColumn("_values", listed).withColumn(name, F.when(whole, F.get("_values", F.lit(0)))).drop("_values")
 
 
 def _is_json_text(body: Column) -> Column:
@@ -70,7 +72,9 @@ def catalog_pages(pages: DataFrame) -> DataFrame:
         F.octet_length("html").alias("html_bytes"),
         F.col("html").isNull().alias("_no_html"),
         body.alias("_body"),
-    ).withColumn("payload", _only_value(F.col("_body"), CATALOG_PAYLOAD_DDL)["props"]["pageProps"])
+    )
+    parsed = _with_only_value(parsed, "_body", CATALOG_PAYLOAD_DDL, "payload")
+    parsed = parsed.withColumn("payload", F.col("payload")["props"]["pageProps"])
     reason = (
         F.when(F.col("_no_html"), F.lit("no_html"))
         .when(F.col("_body").isNull(), F.lit("no_tag"))
@@ -105,14 +109,16 @@ def paging_numbers(cat_pages: DataFrame) -> DataFrame:
 
 
 def explode_listings(cat_pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of each payload's ads[] in page order (`pos` 0-based, `ad` struct)."""
+    """One row per element of each payload's ads[] in page order (`pos` 0-based, `ad` struct).
+
+    Pages without elements are dropped after the explosion. A filter before it would move below the
+    parsing, and parse every page once more for itself."""
     keep = keep or [
         "page_id", "run_id", "request_url", "url", "status", "fetched_at", "region_slug", "page_index_int",
         "page_size_int",
     ]
-    return cat_pages.filter("has_payload").select(
-        *keep, F.posexplode(F.col("payload")["ads"]).alias("pos", "ad")
-    )
+    listed = cat_pages.select(*keep, F.posexplode_outer(F.col("payload")["ads"]).alias("pos", "ad"))
+    return listed.filter(F.col("pos").isNotNull())
 
 
 def _uid(list_id: Column) -> Column:
@@ -151,7 +157,7 @@ def characteristics(props: Column) -> Column:
     entries = F.transform(
         feats,
         lambda p: F.struct(
-            V.or_else(p["label"], p["name"]).alias("k"),
+            V.first_truthy(p["label"], default=p["name"]).alias("k"),
             F.when(F.size(p["values"]) > 0, p["values"])
             .otherwise(
                 F.filter(
@@ -169,9 +175,9 @@ def residual_details(props: Column, not_details: list[str]) -> Column:
     """label -> value for every labelled property outside the promoted set; last label wins."""
     kept = F.filter(
         F.coalesce(props, F.array()),
-        lambda p: V.truthy_text(p["label"]) & ~F.coalesce(p["name"], F.lit("")).isin(*not_details),
+        lambda p: V.truthy_variant(p["label"]) & ~F.coalesce(p["name"], F.lit("")).isin(*not_details),
     )
-    return V.last_wins_map(F.transform(kept, lambda p: F.struct(p["label"].alias("k"), p["value"].alias("v"))))
+    return V.last_wins_map(F.transform(kept, lambda p: F.struct(V.variant_text(p["label"]).alias("k"), p["value"].alias("v"))))
 
 
 def badges(ad: Column) -> Column:
@@ -264,24 +270,24 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     """Parse detail pages: adds `ad` (payload object, null when unusable) and `has_payload`;
     keeps `html_chars` / `html_bytes` and drops `html`."""
     tags = F.regexp_extract_all(F.coalesce(F.col("html"), F.lit("")), F.lit(SCRIPT_TAG), 0)
-    tag = F.try_element_at(F.filter(tags, lambda t: t.rlike(DETAIL_ID)), F.lit(1))
-    raw = F.concat(F.regexp_extract(tag, DATA_JSON, 1), F.regexp_extract(tag, DATA_JSON, 2))
-    decoded = raw
-    for entity, char in ENTITIES:
-        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
-    decoded = F.replace(decoded, F.lit("&amp;"), F.lit("&"))
-    parsed = _only_value(F.when(raw != "", decoded), DETAIL_PAYLOAD_DDL)["ad"]
-    return pages.select(
+    found = pages.select(
         *[c for c in pages.columns if c != "html"],
         F.length("html").alias("html_chars"),
         F.octet_length("html").alias("html_bytes"),
-        parsed.alias("ad"),
-    ).withColumn("has_payload", F.col("ad").isNotNull())
+        F.try_element_at(F.filter(tags, lambda t: t.rlike(DETAIL_ID)), F.lit(1)).alias("_tag"),
+    )
+    found = found.withColumn("_raw", F.concat(F.regexp_extract("_tag", DATA_JSON, 1), F.regexp_extract("_tag", DATA_JSON, 2)))
+    decoded = F.col("_raw")
+    for entity, char in [*ENTITIES, ("&amp;", "&")]:
+        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
+    found = found.withColumn("_body", F.when(F.col("_raw") != "", decoded))
+    parsed = _with_only_value(found, "_body", DETAIL_PAYLOAD_DDL, "ad").drop("_tag", "_raw", "_body")
+    return parsed.withColumn("ad", F.col("ad")["ad"]).withColumn("has_payload", F.col("ad").isNotNull())
 
 
 def breadcrumb(ad: Column) -> Column:
-    labels = F.filter(F.transform(ad["breadcrumbUrls"], lambda c: c["label"]), lambda x: V.truthy_text(x))
-    return F.coalesce(F.array_join(labels, " > "), F.lit(""))
+    labels = F.filter(F.transform(ad["breadcrumbUrls"], lambda c: c["label"]), V.truthy_variant)
+    return F.coalesce(F.array_join(F.transform(labels, V.variant_text), " > "), F.lit(""))
 
 
 def full_location(loc: Column) -> Column:

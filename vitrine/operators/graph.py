@@ -54,9 +54,27 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 def follow_links(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For every node, the last node reached by following `links` (`src` -> `dst`, at most one
-    per src) and the number of steps, by pointer jumping: each round doubles the distance covered.
-    Links that lead back to a node already passed are a cycle; its nodes, and those that lead into
-    it, have no last node and are left out. Returns `node`, `end`, `steps`."""
+    per src) and the number of steps. Where links lead back to a node already passed, the last node is
+    the one before that repetition. Returns `node`, `end`, `steps`."""
+    state = _jump(nodes, links)
+    done, moving = state.filter(~F.col("moving")).select("node", "end", "steps"), state.filter("moving")
+    if moving.isEmpty():
+        return done
+    # After so many steps, those still moving have reached all nodes of their cycles and no others.
+    cycle = _cut(moving.select(F.col("end").alias("src")).distinct().join(links, "src"))
+    label = connected_components(spark, cycle.select(F.col("src").alias("node")), cycle)
+    length = label.groupBy("label").agg(F.count(F.lit(1)).alias("length"))
+    # A chain that enters a cycle passes all of it, up to the node that links to its entry.
+    before = cycle.select(F.col("dst").alias("entry"), F.col("src").alias("end")).join(label, F.col("entry") == F.col("node")).join(length, "label")
+    entered = _jump(moving.select("node"), links.join(cycle.select("src"), "src", "left_anti"))
+    ends = entered.select("node", F.col("end").alias("entry"), "steps").join(before.select("entry", "end", "length"), "entry")
+    return done.unionByName(ends.select("node", "end", (F.col("steps") + F.col("length") - 1).alias("steps")))
+
+
+def _jump(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Follow links by pointer jumping, where each round doubles the distance covered, until nothing moves
+    or more steps are done than there are nodes. Nodes in `links` alone are followed too."""
+    nodes = nodes.select("node").unionByName(links.select(F.col("src").alias("node"))).unionByName(links.select(F.col("dst").alias("node")))
     state = nodes.select("node").distinct().join(links.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("dst", "node").alias("end"), F.when(F.col("dst").isNotNull(), 1).otherwise(0).cast("long").alias("steps"),
         F.col("dst").isNotNull().alias("moving"),
@@ -75,4 +93,4 @@ def follow_links(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> Dat
             )
         )
         reach *= 2
-    return state.filter(~F.col("moving")).select("node", "end", "steps")
+    return state

@@ -240,7 +240,7 @@ def property_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     det = det.select(F.lit("ad").alias("spider"), "page_id", F.lit(-1).alias("pos"), "properties")
     ad_key = ["spider", "page_id", "pos"]
     el = cat.unionByName(det).select(*ad_key, F.explode("properties").alias("p")).select(
-        *ad_key, F.col("p.name").alias("name"), F.col("p.label").alias("label"),
+        *ad_key, F.col("p.name").alias("name"), V.variant_text("p.label").alias("label"),
         F.col("p.value").isNull().alias("null_value"),
     )
     # Per ad and (name, label); a name is repeated in an ad when it occurs there more than once.

@@ -244,13 +244,14 @@ def type_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recomputed_fingerprint(catalog: DataFrame) -> DataFrame:
     """Each stored version with its fingerprint recomputed from its stored watched fields: the
-    entries of the stored `pricing` JSON with their JSON types, `old_price` as a JSON string (null
-    when null) and `price_reduction_badge`."""
+    entries of the stored `pricing` JSON with their JSON types, `old_price` and `price_reduction_badge`.
+    The column `old_price` is text; it stands for a number when `pricing` holds that number, else for a
+    JSON string. Without a JSON object as pricing there is no fingerprint."""
     price_j, old_j = C.stored_price()
-    outer_old = F.when(F.col("old_price").isNotNull(), V.json_string("old_price"))
-    return catalog.withColumn(
-        "recomputed", fingerprint("uid", price_j, old_j, F.coalesce("price_reduction_badge", F.lit(0)), outer_old)
-    )
+    outer_old = F.when(F.col("old_price") == old_j, old_j).when(F.col("old_price").isNotNull(), V.json_string("old_price"))
+    is_object = F.schema_of_variant(F.try_parse_json("pricing")).startswith("OBJECT")
+    found = fingerprint("uid", price_j, old_j, F.coalesce("price_reduction_badge", F.lit(0)), outer_old)
+    return catalog.withColumn("recomputed", F.when(is_object, found))
 
 
 def fingerprint_checks(catalog: DataFrame) -> DataFrame:
@@ -259,7 +260,7 @@ def fingerprint_checks(catalog: DataFrame) -> DataFrame:
     that should not have been stored). The previous-row lookup is split by day so that the
     shared '' uid of id-less listings does not land in one task."""
     checked = recomputed_fingerprint(catalog).select(
-        "id", "uid", "scraped_date", FP, "recomputed", (F.col("recomputed") == F.col(FP)).alias("matches")
+        "id", "uid", "scraped_date", FP, "recomputed", F.coalesce(F.col("recomputed") == F.col(FP), F.lit(False)).alias("matches")
     )
     seq = ordered_neighbours(checked, ["uid"], VS.STORED_ORDER, [FP], time_bucket("scraped_date", "day"), "prev_")
     return seq.select(

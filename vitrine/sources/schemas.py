@@ -84,7 +84,7 @@ AD_COLUMNS = [f.name for f in AD_DATA_SCHEMA.fields]
 
 # Property entries of both page kinds. `values` stays text so that objects survive as JSON text.
 PROPERTY_TYPE = (
-    "array<struct<name: string, label: string, value: string, values: array<string>>>"
+    "array<struct<name: string, label: variant, value: string, values: array<string>>>"
 )
 
 # Search-result payload, read at props.pageProps. Values whose JSON type matters at run time
@@ -107,7 +107,7 @@ DETAIL_PAYLOAD_DDL = (
     "ad struct<"
     "listId: string, subject: variant, description: variant, body: variant, listTime: variant, "
     "canonicalUrl: variant, priceValue: variant, price: variant, priceLabel: variant, oldPrice: variant, "
-    "breadcrumbUrls: array<struct<label: string>>, "
+    "breadcrumbUrls: array<struct<label: variant>>, "
     f"properties: {PROPERTY_TYPE}, "
     "location: struct<address: variant, neighbourhood: string, neighbourhoodId: string, "
     "municipality: string, municipalityId: string, uf: string, zipcode: string, mapLati: string, "
