@@ -85,3 +85,12 @@ def test_facts_and_locations_join_stored_and_new_rows(spark, crawl):
     }
     places = L.dim_location_rows(none, C.encounters(none), C.detail_rows(none)).collect()
     assert {(r["uf"], r["municipality"], r["listings"], r["lat"]) for r in places} == {("SP", "Santos", 2, None), (None, None, 1, -23.9)}
+
+
+def test_export_names_the_place_of_every_listing(spark, sf_small):
+    """Listings that no new page shows are where their stored rows say."""
+    rows = L.export_results(spark, sf_small).collect()
+    t = C.tables(spark, sf_small)
+    placed = t.catalog_data.filter("uid != '' and municipality is not null").select("municipality").distinct().collect()
+    assert {r["municipality"] for r in placed} <= {r["municipality"] for r in rows}
+    assert None not in {r["municipality"] for r in rows}

@@ -469,16 +469,24 @@ def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DEFAULT_EXPORT_SQL = """
-SELECT s.place.uf AS uf, s.place.municipality AS municipality, count(*) AS states, sum(f.times_entered) AS versions,
+SELECT p.uf, p.municipality, count(*) AS states, sum(f.times_entered) AS versions,
        avg(f.price) AS mean_first_price
 FROM fact_listing_versions f
-LEFT JOIN (
-  SELECT uid, max_by(struct(uf, municipality), version_no) AS place FROM silver_catalog_events GROUP BY uid
-) s ON s.uid = f.uid
-GROUP BY s.place.uf, s.place.municipality
+LEFT JOIN listing_places p ON p.uid = f.uid
+GROUP BY p.uf, p.municipality
 """
 
 
+def listing_places(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Where each listing is, by its newest version that names a municipality: pages or stored rows."""
+    place = ["uf", "municipality"]
+    rows = silver.select("uid", *place, F.struct(F.lit(1).alias("k"), F.col("version_no").cast("long").alias("n")).alias("at")).unionByName(
+        stored.select("uid", *place, F.struct(F.lit(0).alias("k"), F.col("id").alias("n")).alias("at"))
+    )
+    named = F.when(F.coalesce("municipality", F.lit("")) != "", F.col("at"))
+    return rows.filter(F.col("uid") != "").groupBy("uid").agg(F.max_by(F.struct(*place), named).alias("p")).select("uid", "p.*")
+
+
 def export_query(spark: SparkSession, paths: dict[str, str], sql: str, out_root: str) -> str:
     """Run `sql` over the lake tables (as temporary views) and write CSV with a header into a
     fresh folder per execution; returns that folder."""
@@ -494,6 +502,10 @@ def export_results(spark: SparkSession, sf_dir: str, sql: str = DEFAULT_EXPORT_S
     """Run an analyst's SQL over freshly built lake tables and export it as CSV; returns the
     exported rows read back."""
     root = C.work_dir(spark, "export")
-    paths = build_lake(spark, C.tables(spark, sf_dir), f"{root}/lake")
+    t = C.tables(spark, sf_dir)
+    paths = build_lake(spark, t, f"{root}/lake")
+    paths["listing_places"] = f"{root}/lake/listing_places"
+    silver = spark.read.schema(f"{SILVER_CATALOG_SCHEMA}, uf string").parquet(paths["silver_catalog_events"])
+    sinks.write_parquet(listing_places(t.catalog_data, silver), paths["listing_places"])
     folder = export_query(spark, paths, sql, f"{root}/exports")
     return spark.read.option("header", True).csv(folder)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import extract as X
 from vitrine.operators import versions as VS
+from vitrine.plans.common import materialize
 from vitrine.sources.schemas import AD_DATA_SCHEMA
 from vitrine.streaming.pages import _trigger
 
@@ -74,7 +75,11 @@ def start_details(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append each arriving detail page's stored row to `out_dir` (Parquet file sink)."""
+    """Append each arriving detail page's stored row to `out_dir` (Parquet file sink). Of the static
+    tables, what the stream needs is written once, as every micro-batch reads it."""
+    spark = pages.sparkSession
+    requests = materialize(spark, requests.groupBy("run_id", "request_url").agg(F.min(FP).alias(FP)), "requests")
+    catalog_data = materialize(spark, catalog_data.select("code").distinct(), "stored_codes")
     writer = (
         detail_stream_rows(pages, requests, catalog_data, id_base).writeStream.format("parquet").outputMode("append")
         .option("path", out_dir).option("checkpointLocation", checkpoint)
