@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.plans import common as C
 from vitrine.plans.lake_jobs import RAW_TIMES
+from vitrine.sources import sinks
 from vitrine.sources.schemas import AD_DATA_SCHEMA, CATALOG_DATA_SCHEMA
 
 FOLDERS = ["spider", "dt", "region", "upload"]
@@ -41,13 +42,9 @@ class RawUploads:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.lines_path, self.records_path = spark, f"{root}/raw", f"{root}/uploads"
 
-    def _exists(self, path: str) -> bool:
-        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return where.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(where)
-
     def records(self) -> DataFrame:
         """Keys of all uploaded rows. A record folder appears as a whole, when its write is committed."""
-        if not self._exists(self.records_path):
+        if not sinks.exists(self.spark, self.records_path):
             return self.spark.createDataFrame([], RECORD_SCHEMA)
         return self.spark.read.schema(RECORD_SCHEMA).option("basePath", self.records_path).parquet(self.records_path)
 
@@ -68,13 +65,7 @@ class RawUploads:
     def record(self, rows: DataFrame, key: str) -> None:
         """Second step: from now on the rows landed as `key` are uploaded. The records are written aside
         and moved into place at once, so that no part of them is ever seen alone."""
-        aside = f"{self.lines_path}/_recording-{key}"
-        rows.select("spider", "row_key").write.parquet(aside)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        system = path(aside).getFileSystem(self.spark._jsc.hadoopConfiguration())
-        system.mkdirs(path(self.records_path))
-        if not system.rename(path(aside), path(f"{self.records_path}/upload={key}")):
-            raise OSError(f"upload {key} could not be recorded")
+        sinks.write_at_once(rows.select("spider", "row_key"), f"{self.lines_path}/_recording-{key}", self.records_path, f"upload={key}")
 
     def upload(self, tables: dict[str, DataFrame]) -> bool:
         """Upload what is waiting in the stored tables, given by spider. Returns whether there was anything."""
@@ -93,7 +84,7 @@ class RawUploads:
 
     def lines(self) -> DataFrame:
         """All landed lines that count."""
-        if not self._exists(self.records_path):
+        if not sinks.exists(self.spark, self.records_path):
             return self.spark.createDataFrame([], LINE_SCHEMA)
         landed = self.spark.read.schema(LINE_SCHEMA).option("basePath", self.lines_path).text(self.lines_path)
         return landed.join(self.records().select("upload").distinct(), "upload", "left_semi")

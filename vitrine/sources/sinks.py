@@ -35,6 +35,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def write_at_once(df: DataFrame, aside: str, folder: str, name: str) -> None:
+    """Write a table as `folder/name` so that it is there as a whole or not at all: it is written to the
+    new folder `aside`, on the same file system, and then moved."""
+    df.write.parquet(aside)
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(aside).getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path(folder))
+    if system.exists(path(folder, name)) or not system.rename(path(aside), path(folder, name)):
+        raise OSError(f"{folder}/{name} could not be put in place")
+
+
 def dedup_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, for inputs whose repeated keys are exact copies."""
     return df.dropDuplicates(keys)
