@@ -156,13 +156,21 @@ def start_from_stored(gold: GoldTables, t: Tables) -> None:
     gold.add(START, versions, members, t.ad_data.select(*DETAIL_VALUES), detailed)
 
 
-def add_day(gold: GoldTables, t: Tables, day: dt.date) -> None:
-    """Merge the pages fetched on one UTC day, the first that is not done yet."""
-    first = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-    on_day = (F.col("fetched_at") >= F.timestamp_seconds(F.lit(first))) & (F.col("fetched_at") < F.timestamp_seconds(F.lit(first + 86_400)))
-    today = t.replace(pages=t.pages.filter(on_day))
-    enc = C.written_encounters(today)
-    details = C.materialize(gold.spark, VS.attach_fingerprint(C.detail_rows(today), t.requests), "day_details").filter("has_payload")
+def parsed_by_day(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The encounters and detail rows of all pages in `t`, written by `day`: pages are parsed once, however
+    many days they span, and each day then reads its own files."""
+    enc = C.encounters(t).select("uid", *PLACE, FP, "price_json", *VS.ENCOUNTER_ORDER)
+    details = VS.attach_fingerprint(C.detail_rows(t), t.requests).filter("has_payload")
+    out = []
+    for name, rows in (("encounters", enc), ("details", details.select("code", FP, "fetched_at", *DETAIL_VALUES[:-1]))):
+        path, rows = C.work_dir(t.spark, f"daily_{name}"), rows.withColumn("day", C.utc_date("fetched_at"))
+        sinks.write_parquet(rows, path, partition_by=["day"])
+        out.append(t.spark.read.schema(rows.schema).parquet(path))
+    return out[0], out[1]
+
+
+def add_day(gold: GoldTables, enc: DataFrame, details: DataFrame, day: str) -> None:
+    """Merge one day's encounters and detail rows; it must follow all days that are done."""
     facts = gold._read("fact_listing_versions", [*gold.done().values()][-1:])
     seed = facts.groupBy("uid").agg(
         F.max_by(FP, "last").alias("stored_fingerprint"), F.lit(0).alias("stored_is_scraped"),
@@ -172,7 +180,7 @@ def add_day(gold: GoldTables, t: Tables, day: dt.date) -> None:
     versions = VS.detect_changes(enc.filter(F.col("uid") != ""), seed).select("uid", FP, at.alias("at"), V.money_from_json("price_json").alias("price"))
     members = enc.select(*PLACE, F.col("uid").alias("who")).unionByName(details.select(*PLACE, F.col("code").alias("who")))
     detailed = details.filter((F.col("code") != "") & F.col(FP).isNotNull())
-    gold.add(str(day), versions, members, details.withColumn("scraped_date", F.col("fetched_at")).select(*DETAIL_VALUES), detailed)
+    gold.add(day, versions, members, details.withColumn("scraped_date", F.col("fetched_at")).select(*DETAIL_VALUES), detailed)
 
 
 def update(gold: GoldTables, t: Tables) -> None:
@@ -180,10 +188,14 @@ def update(gold: GoldTables, t: Tables) -> None:
     if not gold.done():
         start_from_stored(gold, t)
     last = max(gold.done())
+    if last != START:
+        end = dt.datetime.fromisoformat(last).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        t = t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(int(end.timestamp())))))
     days = [r["day"] for r in t.pages.select(C.utc_date("fetched_at").alias("day")).distinct().orderBy("day").collect()]
-    for day in days:
-        if last == START or str(day) > last:
-            add_day(gold, t, day)
+    if days:
+        enc, details = parsed_by_day(t)
+        for day in days:
+            add_day(gold, enc.filter(F.col("day") == F.lit(day)), details.filter(F.col("day") == F.lit(day)), str(day))
 
 
 def gold_daily_update(spark: SparkSession, sf_dir: str) -> DataFrame:
