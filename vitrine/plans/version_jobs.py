@@ -248,7 +248,7 @@ def recomputed_fingerprint(catalog: DataFrame) -> DataFrame:
     The column `old_price` is text; it stands for a number when `pricing` holds that number, else for a
     JSON string. Without a JSON object as pricing there is no fingerprint."""
     price_j, old_j = C.stored_price()
-    outer_old = F.when(F.col("old_price") == old_j, old_j).when(F.col("old_price").isNotNull(), V.json_string("old_price"))
+    outer_old = F.when((F.col("old_price") == old_j) & old_j.rlike("^-?[0-9]"), old_j).when(F.col("old_price").isNotNull(), V.json_string("old_price"))
     is_object = F.schema_of_variant(F.try_parse_json("pricing")).startswith("OBJECT")
     found = fingerprint("uid", price_j, old_j, F.coalesce("price_reduction_badge", F.lit(0)), outer_old)
     return catalog.withColumn("recomputed", F.when(is_object, found))
@@ -502,9 +502,12 @@ FROM newest n LEFT JOIN newest_fetched f ON n.uid = f.uid
 VALIDATE_CATALOG_FINGERPRINTS_SQL = """
 WITH r AS (
   SELECT id, uid, scraped_date, watched_state_fingerprint,
-         sha256(
+         CASE WHEN json_type(pricing) = 'OBJECT' THEN sha256(
            '{"uid": ' || CAST(to_json(uid) AS VARCHAR)
-           || ', "watched": {"old_price": ' || coalesce(CAST(to_json(old_price) AS VARCHAR), 'null')
+           || ', "watched": {"old_price": ' || coalesce(
+                CASE WHEN json_type(pricing, '$.old_price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                      AND CAST(json_extract(pricing, '$.old_price') AS VARCHAR) = old_price
+                     THEN old_price ELSE CAST(to_json(old_price) AS VARCHAR) END, 'null')
            || ', "price_reduction_badge": ' || CAST(coalesce(price_reduction_badge, 0) AS VARCHAR)
            || ', "pricing": {'
            || concat_ws(', ',
@@ -512,10 +515,10 @@ WITH r AS (
                      THEN '"old_price": ' || CAST(json_extract(pricing, '$.old_price') AS VARCHAR) END,
                 CASE WHEN json_extract(pricing, '$.price') IS NOT NULL
                      THEN '"price": ' || CAST(json_extract(pricing, '$.price') AS VARCHAR) END)
-           || '}}}') AS recomputed
+           || '}}}') END AS recomputed
   FROM catalog_data
 )
-SELECT id, recomputed, recomputed = watched_state_fingerprint AS matches,
+SELECT id, recomputed, coalesce(recomputed = watched_state_fingerprint, false) AS matches,
        coalesce(lag(watched_state_fingerprint) OVER (PARTITION BY uid ORDER BY scraped_date, id)
                 = watched_state_fingerprint, false) AS repeats_previous
 FROM r
