@@ -1,8 +1,11 @@
 """Operators on web pages: URL rules, main text and unchanged captures. All pages are made up."""
 
+import time
 from datetime import datetime
 
-from vitrine.llm import main_text, revisits, url_rules
+import numpy as np
+
+from vitrine.llm import html_tree, main_text, revisits, url_rules
 
 PAGE = """<!doctype html><html><head><title>Not this</title><style>p{}</style></head><body>
 <header class="site-header"><a href="/">Home</a> <a href="/news">News</a></header><nav><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></nav>
@@ -28,6 +31,23 @@ def test_main_text_of_a_page(spark):
     assert found[1]["n_chars"] == len(found[1]["text"]) and found[2]["text"] == found[3]["text"] == ""
 
 
+def test_untidy_pages_take_time_by_their_length():
+    """Made-up pages of a megabyte: tags that are never closed, never end, or have broken quotes."""
+    size = 1_000_000
+    text = "<p>Some text.</p>"
+    for part in ("<font>", "<a ", "<font><p></p>", "</b><font>", '<a ">"', "<!x ", "<a b=c" + "d" * 9999, "<div>"):
+        began = time.process_time()
+        tree = html_tree.parse(text + part * (size // len(part)) + '"')
+        main_text.marginals(main_text.lay_out([tree]), main_text.TreeModel(np.zeros(main_text.BUCKETS), np.zeros((2, 2))))
+        assert time.process_time() - began < 20, part
+        assert tree.pieces[0][2] == "Some text."
+
+
+def test_a_tag_without_end_is_text():
+    tree = html_tree.parse("<p>Here x <y isn't</p><div title=\"a>b\">so</div> <b")
+    assert "".join(text for *_, text in tree.pieces) == "Here x <y isn'tso <b"
+
+
 def verdict(url, rules):
     if not url or "://" not in url:
         return "", "", None, "allow"

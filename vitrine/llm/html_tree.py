@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_OTHER = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+_NAME = r"<(/?)([a-zA-Z][^\s/>]*+)"
+#: Comments, declarations and tags. The last group is empty for a tag that never ends.
+_TOKEN = re.compile(rf"""{_OTHER}|{_NAME}((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(>?)""", re.S)
+#: The same for pages with broken quotes: tags end at the next `>`.
+_PLAIN_TOKEN = re.compile(rf"{_OTHER}|{_NAME}([^>]*+)(>?)", re.S)
+_ATTRIBUTE = re.compile(r"""(?<![^\s=/"'>])([^\s=/"'>]++)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+#: Tags without an end that are read as text before quotes are no longer trusted.
+MAX_ENDLESS = 20
+#: Elements nested deeper are children of the element at this depth, much as in browsers.
+MAX_DEPTH = 512
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not text of the page; it ends only with their own end tag.
 RAW = frozenset("script style noscript template title textarea iframe svg".split())
@@ -32,50 +42,76 @@ class Tree:
     pieces: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+class _Open:
+    """The open elements, innermost last, and where each tag stands among them."""
+
+    def __init__(self) -> None:
+        self.nodes, self.tags = [0], [""]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, node: int, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+        self.tags.append(tag)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close(self, place: int) -> None:
+        """Close the element at `place` and all within it."""
+        while len(self.nodes) > place:
+            self.nodes.pop()
+            self.places[self.tags.pop()].pop()
+
+
 def parse(html: str) -> Tree:
-    """The tree of a page. Missing end tags, stray ones and cut-off pages are taken as they come."""
+    """The tree of a page, in time that grows with its length however untidy it is. Missing end tags,
+    stray ones and cut-off pages are taken as they come; a tag that never ends is text."""
     t = Tree()
-    stack, block, at = [0], 0, 0
+    opened, block, at, endless = _Open(), 0, 0, 0
     while at < len(html):
-        found = _TOKEN.search(html, at)
-        text = html[at : found.start() if found else len(html)]
-        if text:
-            t.pieces.append((stack[-1], block, unescape(text)))
-        if not found:
+        found = (_TOKEN if endless < MAX_ENDLESS else _PLAIN_TOKEN).search(html, at)
+        is_text = found is not None and found[2] and not found[4]
+        if is_text and endless >= MAX_ENDLESS:
+            found = None  # no tag ends from here on
+        stop = len(html) if found is None else found.start() + 1 if is_text else found.start()
+        if stop > at:
+            t.pieces.append((opened.nodes[-1], block, unescape(html[at:stop])))
+        if found is None:
             break
+        if is_text:
+            endless += 1
+            at = stop
+            continue
         at = found.end()
-        closing, tag, rest = found.groups()
+        closing, tag, rest, _ = found.groups()
         if not tag:
             continue
         tag = tag.lower()
         block += tag in BLOCKS
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if t.tag[stack[i]] == tag:
-                    del stack[i:]
-                    break
+            place = opened.innermost([tag])
+            if place:
+                opened.close(place)
             continue
         if tag == "br":
-            t.pieces.append((stack[-1], block, " "))
+            t.pieces.append((opened.nodes[-1], block, " "))
         if tag in VOID:
             continue
-        ends = {"p"} if tag in BLOCKS and tag not in _ENDS else _ENDS.get(tag, ())
-        for i in range(len(stack) - 1, 0, -1):
-            open_tag = t.tag[stack[i]]
-            if open_tag in ends:
-                del stack[i:]
-                break
-            if open_tag in _BOUNDARY:
-                break
+        ended = opened.innermost(_ENDS.get(tag, ("p",) if tag in BLOCKS else ()))
+        if ended and ended > opened.innermost(_BOUNDARY):
+            opened.close(ended)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if rest.endswith("/") and tag not in BLOCKS:
             continue
-        t.parent.append(stack[-1])
-        t.depth.append(len(stack))
+        depth = min(len(opened.nodes), MAX_DEPTH)
+        t.parent.append(opened.nodes[depth - 1])
+        t.depth.append(depth)
         t.tag.append(tag)
         t.attributes.append(" ".join(f"{a} {b or c or d}" for a, b, c, d in _ATTRIBUTE.findall(rest) if a.lower() in ("class", "id", "role")) if "=" in rest else "")
-        stack.append(len(t.parent) - 1)
+        opened.push(len(t.parent) - 1, tag)
     return t

@@ -119,8 +119,7 @@ def marginals(nodes: Nodes, model: TreeModel) -> tuple[np.ndarray, np.ndarray]:
     for level in reversed(levels[1:]):
         message = np.logaddexp(model.pair[:, 0] + up[level, 0, None], model.pair[:, 1] + up[level, 1, None])
         sent[level] = message
-        for state in (0, 1):
-            up[:, state] += np.bincount(nodes.parent[level], message[:, state], n)
+        np.add.at(up, nodes.parent[level], message)
     all_of = up.copy()
     pairs = np.zeros((2, 2))
     for level in levels[1:]:
