@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,31 @@ def test_base_score_and_gain_of_the_language_model(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_chances_of_the_language_model_by_brute_force(spark):
+    texts = [f"{a} {b} {c}" for a, b in (("red", "apple"), ("blue", "sky"), ("old", "tree")) for c in made_language("abcdefgh", 60, 5)] * 6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, counts = language_model.train(docs, rate=0.5)
+    tokens = language_model.tokens(text_column(pa.array(["blue sky blue apple"])))
+    leaves = language_model._leaves(tokens, language_model._find(tokens, model), model)
+    context = language_model._context(tokens)
+    count, by_hand, size = Counter(w for t in texts for w in [*t.split(), ""]), [], len(model.weights).bit_length() - 1
+    for i, word in enumerate(["blue", "sky", "blue", "apple", ""]):
+        leaf, node, first, chance = int(leaves[i]), 0, 0, 1.0
+        for level in range(model.depth):
+            branch = leaf // 8 ** (model.depth - 1 - level) % 8
+            place = (first + node) * int(language_model._PLACE) % 2**64
+            used = [(int(c) ^ place) * int(language_model._STEP) % 2**64 >> (64 - size) for c in context[:, i]]
+            weighed = [math.exp(model.shares[first + node][b] + sum(float(model.weights[u][b]) for u in used)) for b in range(8)]
+            chance *= weighed[branch] / sum(weighed)
+            first, node = first + 8**level, 8 * node + branch
+        by_hand.append(chance * (count[word] + 1) / model.total[leaf])
+    everything = language_model.log_chances(np.repeat(context[:, :1], len(model.total), axis=1), np.arange(len(model.total)), model)
+    assert math.isclose((10**everything).sum(), 1, rel_tol=1e-4)
+    found = language_model.score(spark.createDataFrame([(1, "blue sky blue apple")], "doc_id long, text string"), model, counts).first()
+    assert math.isclose(found["score"], sum(map(math.log10, by_hand)), rel_tol=1e-4)
+    assert by_hand[1] > 2 * by_hand[3]  # both words are as frequent, but "blue apple" never occurs
+
+
 def shingles(text):
     w = (text or "").lower().split()
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()

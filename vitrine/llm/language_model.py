@@ -1,19 +1,21 @@
 """Log probabilities of texts under a hashed maximum-entropy model.
 
-The chance of a word is that of its class given the words before it, times the word's share of its
-class. Classes are the most frequent words, each for itself, and all others by their endings. The
-class is predicted by a softmax over hashed features: the words before, pairs of them, words further
-back (skips), their endings and classes. Within a class the only feature is the word itself, for
-which the maximum-entropy solution is its smoothed relative frequency, so no softmax over the
-vocabulary is needed.
-
-Training is distributed: in each round every task takes gradient steps through its part of the
-training texts, starting from the same weights, and the tasks' weights are averaged, feature by
-feature. Every training text is used once. Word counts cover all training texts too.
+The words are the leaves of a tree of classes. The chance of a word is the product of the choices on
+the way to its leaf, and every choice is a softmax over few branches: the branches' shares in the
+training texts, weighed by hashed features of the words before (the last one, two and three words
+back, pairs, endings), each together with the place in the tree. Frequent words have leaves of their
+own, so that context decides between them to the last. All others share leaves by their endings, and
+within a leaf a word has its smoothed relative frequency.
+
+Leaves and features grow with the square root of the training tokens. Training is distributed: in each
+round every task takes gradient steps through its part of the training texts, starting from the same
+weights, and the tasks' weights are averaged, feature by feature. Every training text is used once.
+Word counts cover all training texts too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -25,40 +27,55 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import read, residue, written
 from vitrine.llm.text import affix_hash, mix, slices, sums, words
 
-CLASSES, SINGLE = 32, 12
-BUCKETS = 4096
-ROUNDS = 3
+#: Each choice in the tree is between 2 ** BITS branches.
+BITS = 3
+BRANCHES = 1 << BITS
+ROUNDS = 2
+BATCH = 4096
 #: Words with at least this share of all tokens are sent to every task: at most its inverse in number.
 FREQUENT = 1 / 400_000
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0xA0761D6478BD642F)
+_PLACE = np.uint64(0xE7037ED1A0B428DB)
 
 
 @dataclass
 class Tokens:
-    """Tokens of some texts, each text's words and then one end: hash, ending's class, text."""
+    """Tokens of some texts, each text's words and then one end: hash, hash of the ending, text, and the
+    place in the text."""
 
     hash: np.ndarray
     ending: np.ndarray
-    tail: np.ndarray
     doc: np.ndarray
     place: np.ndarray
 
 
 @dataclass
 class Model:
-    """Frequent words in ascending order with their counts, which of them are classes of their own,
-    each class's total, and the weights of the features."""
+    """Frequent words in ascending order with their counts and own leaves (-1: none), each leaf's total,
+    the branches' log shares at every inner node (level by level), and the weights of the features."""
 
     tokens: int
     types: int
+    depth: int
     frequent: np.ndarray
     count: np.ndarray
-    single: np.ndarray
+    own: np.ndarray
     total: np.ndarray
+    shares: np.ndarray
     weights: np.ndarray
 
 
+def tree_depth(tokens: int) -> int:
+    """Choices down to a leaf, for about as many leaves as the square root of the tokens."""
+    return max(2, round(math.log2(tokens + 1) / 2 / BITS))
+
+
+def feature_buckets(tokens: int) -> int:
+    """A power of two of about 16 times the square root of the tokens."""
+    return 1 << max(12, round(math.log2(tokens + 1) / 2) + 4)
+
+
 def tokens(column: pa.Array) -> Tokens:
     w = words(column)
     n = len(column)
@@ -72,11 +89,10 @@ def tokens(column: pa.Array) -> Tokens:
         out[at] = values
         return out
 
-    ending = (affix_hash(w, 2, last=True) % np.uint64(CLASSES - SINGLE)).astype(np.int64) if len(w.start) else np.zeros(0, np.int64)
-    tail = affix_hash(w, 4, last=True) if len(w.start) else np.zeros(0, np.uint64)
+    ending = affix_hash(w, 3, last=True) >> np.uint64(40) if len(w.start) else np.zeros(0, np.uint64)
     doc = np.repeat(np.arange(n), per_doc + 1)
     place = np.arange(size) - np.repeat(ends - per_doc, per_doc + 1)
-    return Tokens(with_ends(w.hash, int(END)), with_ends(ending, 0), with_ends(tail, 1), doc, place)
+    return Tokens(with_ends(w.hash, int(END)), with_ends(ending, 0), doc, place)
 
 
 def _find(t: Tokens, m: Model) -> np.ndarray:
@@ -87,49 +103,74 @@ def _find(t: Tokens, m: Model) -> np.ndarray:
     return np.where(m.frequent[at] == t.hash, at, -1)
 
 
-def _classes(t: Tokens, found: np.ndarray, m: Model) -> np.ndarray:
-    single = np.where(found >= 0, m.single[found] if len(m.single) else -1, -1)
-    return np.where(single >= 0, single, SINGLE + t.ending)
+def _leaves(t: Tokens, found: np.ndarray, m: Model) -> np.ndarray:
+    """Each token's leaf: the first half are those of single words, the others those of endings."""
+    half = len(m.total) // 2
+    own = np.where(found >= 0, m.own[found] if len(m.own) else -1, -1)
+    return np.where(own >= 0, own, half + (t.ending % np.uint64(half)).astype(np.int64))
 
 
-def _features(t: Tokens, classes: np.ndarray) -> np.ndarray:
-    """Buckets of each token's features, one row a feature."""
+def _context(t: Tokens) -> np.ndarray:
+    """Hashes of what stands before each token, one row a feature."""
 
     def back(values: np.ndarray, k: int) -> np.ndarray:
-        """The value `k` tokens before in the same text, or that of a text's end before its first."""
+        """The value `k` tokens before in the same text, or a fixed one before its first."""
         moved = np.full(len(values), 99, np.uint64)
         moved[k:] = values[:-k]
         moved[t.place < k] = 99
         return moved
 
-    kind = classes.astype(np.uint64)
     one, two = back(t.hash, 1), back(t.hash, 2)
-    hashed = [one, one * _STEP + two, two + np.uint64(5), back(t.tail, 1) + back(kind, 2), back(kind, 1) * np.uint64(CLASSES) + back(kind, 3)]
-    return np.stack([(mix(h + np.uint64(i << 20)) % np.uint64(BUCKETS)).astype(np.int64) for i, h in enumerate(hashed)])
-
-
-def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features[0]]
-    for row in features[1:]:
-        scores += weights[row]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores
-
-
-def descend(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float, batch: int = 8192) -> None:
-    """Take gradient steps through the tokens, changing `weights` and the squares `seen` in place."""
-    for a in range(0, features.shape[1], batch):
-        part, truth = features[:, a : a + batch], classes[a : a + batch]
-        gap = np.exp(_class_scores(weights, part))
-        gap /= -gap.sum(axis=1, keepdims=True)
-        gap[np.arange(len(truth)), truth] += 1
-        flat = part.ravel()
-        grad = np.empty_like(weights)
-        for i, column in enumerate(gap.T.astype(np.float64)):
-            grad[:, i] = np.bincount(flat, np.tile(column, len(part)), BUCKETS)
-        grad /= np.sqrt(np.maximum(np.bincount(flat, minlength=BUCKETS), 1))[:, None].astype(np.float32)
-        seen += grad**2
-        weights += np.float32(rate) * grad / np.sqrt(seen)
+    hashed = [one, one * _STEP + two, two, back(t.hash, 3), back(t.ending, 1) * _STEP + back(t.ending, 2)]
+    return np.stack([mix(h + np.uint64(i << 20)) for i, h in enumerate(hashed)])
+
+
+def _choices(context: np.ndarray, leaf: np.ndarray, m: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All choices on the way to the tokens' leaves, level by level: the buckets of their features (one row
+    a feature), the branch taken, and the chances of all branches."""
+    level = np.arange(m.depth)[:, None]
+    node = (leaf >> (BITS * (m.depth - level))) + ((1 << BITS * level) - 1) // (BRANCHES - 1)
+    branch = (leaf >> (BITS * (m.depth - 1 - level))) & (BRANCHES - 1)
+    shift = np.uint64(65 - len(m.weights).bit_length())
+    place = node.astype(np.uint64) * _PLACE
+    buckets = (((context[:, None, :] ^ place) * _STEP) >> shift).astype(np.int64).reshape(len(context), -1)
+    scores = m.shares.take(node.ravel(), axis=0)
+    one = np.empty_like(scores)
+    for row in buckets:
+        scores += m.weights.take(row, axis=0, out=one, mode="clip")
+    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    scores /= np.einsum("ij->i", scores)[:, None]
+    return buckets, branch.ravel(), scores
+
+
+def log_chances(context: np.ndarray, leaf: np.ndarray, m: Model) -> np.ndarray:
+    """Log10 of the chance of each token's leaf."""
+    out = np.empty(len(leaf))
+    for a in range(0, len(leaf), BATCH):
+        _, branch, chances = _choices(context[:, a : a + BATCH], leaf[a : a + BATCH], m)
+        taken = np.log10(chances[np.arange(len(branch)), branch])
+        out[a : a + BATCH] = taken.reshape(m.depth, -1).sum(axis=0, dtype=np.float64)
+    return out
+
+
+def descend(m: Model, seen: np.ndarray, used: np.ndarray, context: np.ndarray, leaf: np.ndarray, rate: float) -> None:
+    """Take gradient steps through the tokens, changing the model's weights, their summed squares `seen`
+    and the features' numbers of uses in place."""
+    for a in range(0, len(leaf), BATCH):
+        buckets, branch, gap = _choices(context[:, a : a + BATCH], leaf[a : a + BATCH], m)
+        np.negative(gap, out=gap)
+        gap[np.arange(len(branch)), branch] += 1
+        # Uses of one bucket are brought together by sorting bucket and choice as one number.
+        width = np.int64(len(branch))
+        order = np.sort((buckets * width + np.arange(width)).ravel())
+        bucket = order // width
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        rows, n = bucket[first], np.diff(first, append=len(bucket))
+        grad = np.add.reduceat(gap.take(order - bucket * width, axis=0), first, axis=0) / np.sqrt(n, dtype=np.float32)[:, None]
+        squares = seen.take(rows, axis=0) + grad * grad
+        seen[rows] = squares
+        m.weights[rows] += np.float32(rate) * grad / np.sqrt(squares)
+        used[rows] += n
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -151,54 +192,62 @@ def _counts(docs: DataFrame) -> DataFrame:
 def _round(docs: DataFrame, model: Model, rate: float) -> np.ndarray:
     """Average of the weights that the tasks reach from the model's."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [f"w{i}" for i in range(CLASSES)]
+    names = [f"w{i}" for i in range(BRANCHES)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        weights, seen = m.weights.copy(), np.full(m.weights.shape, 1.0, np.float32)
-        used = np.zeros(BUCKETS)
+        start = shared.value.weights
+        m = replace(shared.value, weights=start.copy())
+        seen, used = np.ones_like(start), np.zeros(len(start), np.float32)
         for batch in batches:
             for _, column in slices(batch):
                 t = tokens(column)
-                classes = _classes(t, _find(t, m), m)
-                features = _features(t, classes)
-                descend(weights, seen, features, classes, rate)
-                used += np.bincount(features.ravel(), minlength=BUCKETS)
+                descend(m, seen, used, _context(t), _leaves(t, _find(t, m), m), rate)
         rows = np.flatnonzero(used)
-        moved = (weights[rows] - m.weights[rows]) * used[rows, None]
-        columns = [pa.array(rows), pa.array(used[rows]), *(pa.array(moved[:, i].astype(np.float64)) for i in range(CLASSES))]
+        moved = (m.weights[rows] - start[rows]) * used[rows, None]
+        columns = [pa.array(rows.astype(np.int32)), pa.array(used[rows]), *(pa.array(moved[:, i]) for i in range(BRANCHES))]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "used", *names])
 
-    schema = "bucket long, used double, " + ", ".join(f"{n} double" for n in names)
-    summed = docs.select("text").mapInArrow(learn, schema).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("used", *names)]).toArrow()
+    schema = "bucket int, used float, " + ", ".join(f"{n} float" for n in names)
+    summed = docs.select("text").mapInArrow(learn, schema).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("used", *names)])
+    moves = summed.select("bucket", *[(F.col(n) / F.col("used")).cast("float").alias(n) for n in names]).toArrow()
     weights = model.weights.copy()
-    if len(summed):
-        moved = np.stack([np.asarray(summed[n]) for n in names], axis=1)
-        weights[np.asarray(summed["bucket"])] += (moved / np.asarray(summed["used"])[:, None]).astype(np.float32)
+    if len(moves):
+        weights[np.asarray(moves["bucket"])] += np.stack([np.asarray(moves[n]) for n in names], axis=1)
     return weights
 
 
-def train(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
+def _log_shares(total: np.ndarray, depth: int) -> np.ndarray:
+    """Log share of every branch at every inner node, from the root down, by the leaves' totals."""
+    levels = [total.reshape(-1, BRANCHES)]
+    for _ in range(depth - 1):
+        levels.append(levels[-1].sum(axis=1).reshape(-1, BRANCHES))
+    return np.concatenate([np.log(x / x.sum(axis=1, keepdims=True)) for x in reversed(levels)]).astype(np.float32)
+
+
+def train(docs: DataFrame, key: str = "doc_id", rate: float = 0.1) -> tuple[Model, DataFrame]:
     """Learn from all texts of `docs` (`key`, `text`). Returns the model and the table of all words'
     counts, which stays distributed."""
     counts = _counts(docs)
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.filter(F.col("n") >= F.lit(size[0] * FREQUENT)).toArrow().combine_chunks()
-    hashed, n = (np.asarray(frequent[c]) for c in ("hash", "n"))
+    hashed, n, ending = (np.asarray(frequent[c]) for c in ("hash", "n", "ending"))
     order = np.argsort(hashed.view(np.uint64))
-    hashed, n, ending = hashed.view(np.uint64)[order], n[order], np.asarray(frequent["ending"])[order]
-    single = np.full(len(n), -1)
-    top = np.lexsort((hashed, -n))[:SINGLE]
-    single[top] = np.arange(len(top))
-    total = np.ones(CLASSES)
-    for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        total[SINGLE + row["ending"]] += row["n"] + row["types"]
-    np.subtract.at(total, SINGLE + ending[top], n[top] + 1)
+    hashed, n, ending = hashed.view(np.uint64)[order], n[order], ending[order]
+    depth = tree_depth(size[0])
+    half = BRANCHES**depth // 2
+    top = np.lexsort((hashed, -n))[:half]
+    own = np.full(len(n), -1)
+    own[top] = np.arange(len(top))
+    # Every leaf has one unit for a word never seen.
+    total = np.ones(2 * half)
+    by_ending = counts.groupBy((F.col("ending") % half).alias("leaf")).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
+    total[half + np.asarray(by_ending["leaf"], np.int64)] += np.asarray(by_ending["n"], np.float64)
+    np.subtract.at(total, half + ending[top] % half, n[top] + 1)
     total[: len(top)] = n[top] + 1
-    model = Model(size[0], size[1], hashed, n, single, total, np.zeros((BUCKETS, CLASSES), np.float32))
+    model = Model(size[0], size[1], depth, hashed, n, own, total, _log_shares(total, depth), np.zeros((feature_buckets(size[0]), BRANCHES), np.float32))
     for i in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64(key), F.lit(ROUNDS)) == i)
-        model = replace(model, weights=_round(part, model, 0.5 / (i + 1)))
+        model = replace(model, weights=_round(part, model, rate / (i + 1)))
     return model, counts
 
 
@@ -207,7 +256,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
     probability by word frequency alone) and `score` (by the model).
 
     A null or empty text is one token, the end. Rows with equal keys count as one document, whose
-    values are their sums. A word never seen has the chance of one unseen word of its class.
+    values are their sums. A word never seen has the chance of one unseen word of its leaf.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(key).alias("key"), "text")
@@ -222,16 +271,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
                 n = len(part)
                 t = tokens(column)
                 found = _find(t, m)
-                classes = _classes(t, found, m)
-                features = _features(t, classes)
-                gain = np.empty(len(classes))
-                for a in range(0, len(classes), 8192):
-                    scores = _class_scores(m.weights, features[:, a : a + 8192])
-                    right = scores[np.arange(len(scores)), classes[a : a + 8192]]
-                    gain[a : a + 8192] = right - np.log(np.exp(scores).sum(axis=1))
-                gain = gain / np.log(10) - total[classes]
+                leaf = _leaves(t, found, m)
+                gain = log_chances(_context(t), leaf, m) - total[leaf]
                 hit = found >= 0
-                by_count = np.zeros(len(classes))
+                by_count = np.zeros(len(leaf))
                 by_count[hit] = chance[found[hit]]
                 rest = np.flatnonzero(~hit)
                 none = np.zeros(len(rest))
@@ -246,10 +289,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
                     np.append(sums(by_count, t.doc, n), none),
                     np.append(sums(gain, t.doc, n), none),
                 ]
-                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["key", "hash", "rare", "n_tokens", "n_known", "by_count", "by_class"])
+                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["key", "hash", "rare", "n_tokens", "n_known", "by_count", "by_leaf"])
 
     frequent = F.col("n") >= F.lit(model.tokens * FREQUENT)
-    schema = f"key {kind}, hash long, rare boolean, n_tokens long, n_known long, by_count double, by_class double"
+    schema = f"key {kind}, hash long, rare boolean, n_tokens long, n_known long, by_count double, by_leaf double"
     found = F.col("rare") & F.col("n").isNotNull()
     parts = (
         rows.mapInArrow(judge, schema)
@@ -257,7 +300,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
         .withColumn("n_known", F.when(found, 1).otherwise(F.col("n_known")))
         .withColumn("by_count", F.when(found, F.log10(F.col("n") + 1.0)).otherwise(F.col("by_count")))
     )
-    summed = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "by_count", "by_class")])
+    summed = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "by_count", "by_leaf")])
     all_tokens = float(np.log10(model.tokens + model.types + 1))
     return summed.select(
         F.col("key").alias(key),
@@ -265,7 +308,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id")
         "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("by_count") - F.col("n_tokens") * all_tokens).alias("base_score"),
-        (F.col("by_count") + F.col("by_class")).alias("score"),
+        (F.col("by_count") + F.col("by_leaf")).alias("score"),
     )
 
 
