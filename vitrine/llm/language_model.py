@@ -31,7 +31,7 @@ from vitrine.llm.text import affix_hash, mix, slices, sums, words
 BITS = 3
 BRANCHES = 1 << BITS
 ROUNDS = 2
-BATCH = 4096
+BATCH = 8192
 #: Words with at least this share of all tokens are sent to every task: at most its inverse in number.
 FREQUENT = 1 / 400_000
 END = np.uint64(0x1F83D9ABFB41BD6B)
@@ -154,22 +154,26 @@ def log_chances(context: np.ndarray, leaf: np.ndarray, m: Model) -> np.ndarray:
 
 
 def descend(m: Model, seen: np.ndarray, used: np.ndarray, context: np.ndarray, leaf: np.ndarray, rate: float) -> None:
-    """Take gradient steps through the tokens, changing the model's weights, their summed squares `seen`
-    and the features' numbers of uses in place."""
+    """Take gradient steps through the tokens, changing the model's weights, the features' mean squares
+    `seen`, summed over steps, and their numbers of uses in place."""
     for a in range(0, len(leaf), BATCH):
         buckets, branch, gap = _choices(context[:, a : a + BATCH], leaf[a : a + BATCH], m)
         np.negative(gap, out=gap)
         gap[np.arange(len(branch)), branch] += 1
         # Uses of one bucket are brought together by sorting bucket and choice as one number.
-        width = np.int64(len(branch))
-        order = np.sort((buckets * width + np.arange(width)).ravel())
-        bucket = order // width
-        first = np.flatnonzero(np.diff(bucket, prepend=-1))
-        rows, n = bucket[first], np.diff(first, append=len(bucket))
-        grad = np.add.reduceat(gap.take(order - bucket * width, axis=0), first, axis=0) / np.sqrt(n, dtype=np.float32)[:, None]
-        squares = seen.take(rows, axis=0) + grad * grad
+        bits = len(branch).bit_length()
+        small = bits + len(seen).bit_length() <= 32
+        order = ((buckets << bits) + np.arange(len(branch))).ravel().astype(np.uint32 if small else np.uint64)
+        order.sort()
+        bucket = order >> bits
+        first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+        rows, n = bucket[first].astype(np.int64), np.diff(first, append=len(bucket)).astype(np.float32)
+        grad = np.add.reduceat(gap.take(order & ((1 << bits) - 1), axis=0), first, axis=0)
+        squares = seen.take(rows) + np.einsum("ij,ij->i", grad, grad) / n / BRANCHES
         seen[rows] = squares
-        m.weights[rows] += np.float32(rate) * grad / np.sqrt(squares)
+        grad *= (np.float32(rate) / np.sqrt(n * squares))[:, None]
+        grad += m.weights.take(rows, axis=0)
+        m.weights[rows] = grad
         used[rows] += n
 
 
@@ -197,7 +201,7 @@ def _round(docs: DataFrame, model: Model, rate: float) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value.weights
         m = replace(shared.value, weights=start.copy())
-        seen, used = np.ones_like(start), np.zeros(len(start), np.float32)
+        seen, used = np.ones(len(start), np.float32), np.zeros(len(start), np.float32)
         for batch in batches:
             for _, column in slices(batch):
                 t = tokens(column)
