@@ -1,9 +1,9 @@
 """Market reports over search pages: how long listings stay on top, how large the market is at every
-level of place, and how often each price was shown before the seller changed it."""
+level of place, how often each price was shown before the seller changed it, and what each search brings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import values as V
@@ -148,3 +148,44 @@ def price_state_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     named = enc.filter(F.col("uid") != "").select("uid", *VS.ENCOUNTER_ORDER, "page_index_int")
     history = C.materialize(spark, C.version_history(t, new), "version_history")
     return exposure(in_force(named, new, VS.stored_state(t.catalog_data)), history)
+
+
+# ------------------------------------------------------------------------------ search yield
+
+
+def search_of(url: Column) -> Column:
+    """The search that a result page belongs to: its URL without the page number, the parameter `o`."""
+    parts = r"^([^?#]*)(?:\?([^#]*))?([\s\S]*)$"
+    kept = F.array_join(F.filter(F.split(F.regexp_extract(url, parts, 2), "&"), lambda p: ~p.rlike("^o(=|$)")), "&")
+    return F.concat(F.regexp_extract(url, parts, 1), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""), F.regexp_extract(url, parts, 3))
+
+
+def yield_by_search(pages: DataFrame, enc: DataFrame, new: DataFrame) -> DataFrame:
+    """What each search brought. `pages` has each result page once (`request_url`, `has_payload`), `enc` the
+    listings they show, `new` the versions they started. All counts meet in one aggregation by search."""
+    search = search_of(F.col("request_url")).alias("search")
+    shown = enc.filter(F.col("uid") != "").select(search, "uid").distinct()
+    # A listing of one search only; the least search of one is that one.
+    alone = shown.groupBy("uid").agg(F.min("search").alias("search"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+    versions = new.filter(F.col("uid") != "")
+    first = F.col("version_no") == 1
+    one = F.lit(1).cast("long")
+    parts = [
+        pages.select(search, one.alias("pages"), F.col("has_payload").cast("long").alias("usable")),
+        shown.select("search", one.alias("listings")),
+        alone.select("search", one.alias("only_here")),
+        versions.select(search, first.cast("long").alias("new_listings"), (~first).cast("long").alias("changes")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    names = ["pages", "usable", "listings", "only_here", "new_listings", "changes"]
+    totals = rows.groupBy("search").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+    return totals.withColumn("yield_per_page", (F.col("new_listings") + F.col("changes")) / F.col("pages"))
+
+
+def search_yield(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """New listings, price changes and otherwise unseen listings that each search brings per fetched page."""
+    t = C.tables(spark, sf_dir)
+    enc = C.written_encounters(t)
+    return yield_by_search(C.catalog_page_facts(t), enc, C.new_versions(t, with_status=False, enc=enc))
