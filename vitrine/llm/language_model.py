@@ -153,6 +153,19 @@ def log_chances(context: np.ndarray, leaf: np.ndarray, m: Model) -> np.ndarray:
     return out
 
 
+def _sums_of_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sums of the rows of `values` over runs of `order` with their starts and lengths. Most runs are of one
+    row and only taken over; the others are summed two columns at a time, as complex numbers."""
+    pairs = values.view(np.complex64)
+    out = pairs.take(order.take(first), axis=0)
+    several = n > 1
+    length = n[several].astype(np.int64)
+    if len(length):
+        rows = pairs.take(order[np.repeat(several, n.astype(np.int64))], axis=0)
+        out[several] = np.add.reduceat(rows, np.cumsum(length) - length, axis=0)
+    return out.view(np.float32)
+
+
 def descend(m: Model, seen: np.ndarray, used: np.ndarray, context: np.ndarray, leaf: np.ndarray, rate: float) -> None:
     """Take gradient steps through the tokens, changing the model's weights, the features' mean squares
     `seen`, summed over steps, and their numbers of uses in place."""
@@ -168,7 +181,7 @@ def descend(m: Model, seen: np.ndarray, used: np.ndarray, context: np.ndarray, l
         bucket = order >> bits
         first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         rows, n = bucket[first].astype(np.int64), np.diff(first, append=len(bucket)).astype(np.float32)
-        grad = np.add.reduceat(gap.take(order & ((1 << bits) - 1), axis=0), first, axis=0)
+        grad = _sums_of_runs(gap, order & ((1 << bits) - 1), first, n)
         squares = seen.take(rows) + np.einsum("ij,ij->i", grad, grad) / n / BRANCHES
         seen[rows] = squares
         grad *= (np.float32(rate) / np.sqrt(n * squares))[:, None]
