@@ -1,8 +1,11 @@
 """Daily updates of the gold tables against full builds."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.pages import UTC, catalog_html, page, pages_df
 from vitrine.plans import common as C
 from vitrine.plans import gold_updates as G
 from vitrine.plans import lake_jobs as L
@@ -47,3 +50,22 @@ def test_updates_equal_full_builds_after_a_stop(spark, sf_small, monkeypatch):
         totals = [r for r in report if r["table_name"] == name]
         assert totals[-1]["rows_total"] == len(rows)
         assert all(b["rows_total"] - a["rows_total"] == b["added"] for a, b in zip(totals, totals[1:]))
+
+
+def test_many_days_are_merged_in_one_pass(spark, sf_small):
+    """One made-up listing is seen on each of twelve days, and asks for another price from every other day on."""
+    rows = [
+        page(i, catalog_html({"props": {"pageProps": {"ads": [{"listId": "made-up", "price": f"R$ {i // 2 + 1}"}]}}}),
+             fetched_at=dt.datetime(2026, 5, 1 + i, 9, tzinfo=UTC)) for i in range(12)
+    ]
+    t = C.tables(spark, sf_small)
+    t = t.replace(catalog_data=t.catalog_data.limit(0), ad_data=t.ad_data.limit(0))
+    gold, jobs = G.GoldTables(spark, C.work_dir(spark, "test_gold")), []
+    for n in (2, 12):
+        spark.sparkContext.setJobGroup(f"gold-{n}", "")
+        G.update(gold, t.replace(pages=pages_df(spark, rows[:n])))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"gold-{n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    facts = gold.report().filter("table_name = 'fact_listing_versions'").orderBy("day").collect()
+    assert [(r["rows_total"], r["added"], r["changed"]) for r in facts] == [(i // 2 + 1, 1 - i % 2, 0) for i in range(12)]
+    assert jobs[1] < 2 * jobs[0], jobs
