@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -140,3 +141,9 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[g][0] == want[0]
         assert all(abs(x - y) < 1e-9 for x, y in zip(got[g][1:], want[1:]))
     assert "d" not in got or got["d"][0] == 0
+
+
+def test_shingles_of_one_text_are_not_ranked(spark):
+    docs = spark.createDataFrame([("a", "x y z"), ("b", "x y w")], "code string, text string")
+    plan = similar_pairs(shingle_sets(docs, "code", "text", 2), 0.3)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*f#\d+L > 1", plan)

@@ -50,10 +50,12 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     at least `threshold` (0 < threshold <= 1)."""
     exploded = sets.select("key", "n", F.explode("toks").alias("tok"))
     freq = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("f", "tok"))
+    # Shingles of one set only are the rarest and lead to no pair: they are counted, not moved.
+    alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("key"))
+    rank = alone + F.row_number().over(Window.partitionBy("key").orderBy("f", "tok"))
     prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
     prefix = (
-        exploded.join(freq, "tok")
+        exploded.join(freq.filter(F.col("f") > 1), "tok")
         .withColumn("r", rank)
         .filter(F.col("r") <= prefix_len)
         .select("tok", "key", "n")
