@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from vitrine.plans import common, lake_jobs, page_jobs, version_jobs
+from vitrine.plans import common, lake_jobs, market, page_jobs, version_jobs
 
 
 def plan_text(df) -> str:
@@ -66,7 +66,13 @@ def test_page_bodies_never_shuffled(spark, folder, job):
         assert "html" not in columns
 
 
-@pytest.mark.parametrize("job", [page_jobs.fingerprint_state, page_jobs.explode_listings, page_jobs.project_details, page_jobs.next_page_urls])
+def first_result_pages(spark, folder):
+    return market.first_pages(common.tables(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job", [page_jobs.fingerprint_state, page_jobs.explode_listings, page_jobs.project_details, page_jobs.next_page_urls, first_result_pages]
+)
 def test_each_page_is_parsed_once(spark, folder, job):
     """The embedded text is searched for and parsed in one place of the plan, not once for each use."""
     text = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()

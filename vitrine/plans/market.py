@@ -22,10 +22,15 @@ BAND = 10
 
 
 def first_pages(t: Tables) -> DataFrame:
-    """Each search's first result page as often as it was fetched, with the listing ids it shows in order."""
-    pages = X.catalog_pages(t.pages.filter(F.col("spider") == "catalog")).filter(F.col("has_payload") & (F.col("page_index_int") == 1))
+    """Each search's first result page as often as it was fetched, with the listing ids it shows in order.
+
+    Other pages are dropped after an explosion of one element. A filter before it would move below the
+    parsing, and parse every page again for itself."""
+    pages = X.catalog_pages(t.pages.filter(F.col("spider") == "catalog"))
     uids = F.transform(F.coalesce(F.col("payload")["ads"], F.array()), lambda ad: F.coalesce(ad["listId"], F.lit("")))
-    return pages.select("page_id", "request_url", "fetched_at", uids.alias("uids")).dropDuplicates(["page_id"])
+    first = F.when(F.col("has_payload") & (F.col("page_index_int") == 1), F.array(F.struct(uids.alias("uids"))))
+    shown = pages.select("page_id", "request_url", "fetched_at", F.explode_outer(first).alias("first")).filter(F.col("first").isNotNull())
+    return shown.select("page_id", "request_url", "fetched_at", "first.uids").dropDuplicates(["page_id"])
 
 
 def stays(pages: DataFrame) -> DataFrame:
@@ -71,7 +76,8 @@ def dwell_by_band(found: DataFrame) -> DataFrame:
 
 def listing_dwell_by_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long listings stay on the first page of a search, by the position where they entered it."""
-    found = stays(first_pages(C.tables(spark, sf_dir)))
+    # Written once, as numbering the pages reads them twice.
+    found = stays(C.materialize(spark, first_pages(C.tables(spark, sf_dir)), "parsed_first_pages"))
     return dwell_by_band(C.materialize(spark, found, "stays"))
 
 
