@@ -94,3 +94,10 @@ def test_export_names_the_place_of_every_listing(spark, sf_small):
     placed = t.catalog_data.filter("uid != '' and municipality is not null").select("municipality").distinct().collect()
     assert {r["municipality"] for r in placed} <= {r["municipality"] for r in rows}
     assert None not in {r["municipality"] for r in rows}
+
+
+def test_silver_reads_only_what_it_needs_from_raw(spark, crawl):
+    root = C.work_dir(spark, "test_raw_columns")
+    L.land_all_raw(spark, crawl, f"{root}/raw")
+    enc, details = L.rebuild_silver(spark, root)
+    assert "details_json" not in enc.columns + details.columns and "badges_json" not in enc.columns

@@ -81,14 +81,25 @@ def _parsed_lines(spark: SparkSession, root: str, spider: str, columns: list[str
     return lines.select(F.from_json("value", schema, RAW_TIMES).alias("line")).select("line.*")
 
 
-def raw_encounters(spark: SparkSession, root: str) -> DataFrame:
+# What the silver and gold tables take from the raw lines.
+SILVER_ENCOUNTER_COLS = [
+    "page_id", "pos", "run_id", "fetched_at", "uid", "title", "neighbourhood", "municipality", "uf", "price_json", "old_price_json",
+    "size", "rooms", "category_name", "characteristics_json", FP,
+]
+SILVER_DETAIL_COLS = [
+    "page_id", "fetched_at", "has_payload", "code", "description", "price_value_json", "size", "neighbourhood", "neighbourhood_id",
+    "municipality", "municipality_id", "uf", "zone", "region", "lat", "lng", FP,
+]
+
+
+def raw_encounters(spark: SparkSession, root: str, columns: list[str] = C.ENCOUNTER_COLS) -> DataFrame:
     """The landed encounters as they were parsed; those landed more than once count once."""
-    return _parsed_lines(spark, root, "catalog", C.ENCOUNTER_COLS).dropDuplicates(["page_id", "pos"])
+    return _parsed_lines(spark, root, "catalog", columns).dropDuplicates(["page_id", "pos"])
 
 
-def raw_details(spark: SparkSession, root: str) -> DataFrame:
+def raw_details(spark: SparkSession, root: str, columns: list[str] = [*C.DETAIL_COLS, FP]) -> DataFrame:
     """The landed detail rows with their request's fingerprint, one per page."""
-    return _parsed_lines(spark, root, "ad", [*C.DETAIL_COLS, FP]).dropDuplicates(["page_id"])
+    return _parsed_lines(spark, root, "ad", columns).dropDuplicates(["page_id"])
 
 
 def tagged_details(t: Tables) -> DataFrame:
@@ -398,7 +409,7 @@ def withdraw_run(spark: SparkSession, sf_dir: str, run_id: str | None = None) ->
     root = C.work_dir(spark, "withdraw_run")
     run_id = run_id or largest_run(t.pages.filter(F.col("spider") == "catalog"))
     land_raw(raw_catalog_lines(C.encounters(t)), f"{root}/raw")
-    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw"), "raw_encounters")
+    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw", SILVER_ENCOUNTER_COLS), "raw_encounters")
     seed, path = VS.stored_state(t.catalog_data), f"{root}/silver_catalog_events"
     write_silver_catalog(silver_catalog_rows(VS.detect_changes(enc, seed)), path)
     before = C.materialize(spark, read_silver_catalog(spark, path), "silver_before")
@@ -409,9 +420,9 @@ def withdraw_run(spark: SparkSession, sf_dir: str, run_id: str | None = None) ->
 
 def rebuild_silver(spark: SparkSession, root: str, seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace the silver tables under `root` by a build from its raw lines alone, compared with the
-    stored versions of `seed` when given. Returns the parsed encounters and detail rows."""
-    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw"), "raw_encounters")
-    details = C.materialize(spark, raw_details(spark, f"{root}/raw"), "raw_details")
+    stored versions of `seed` when given. Returns the encounters and detail rows that it read."""
+    enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw", SILVER_ENCOUNTER_COLS), "raw_encounters")
+    details = C.materialize(spark, raw_details(spark, f"{root}/raw", SILVER_DETAIL_COLS), "raw_details")
     write_silver_catalog(silver_catalog_rows(VS.detect_changes(enc, seed)), f"{root}/silver_catalog_events")
     sinks.write_parquet(silver_ads_rows(details), f"{root}/silver_ads", mode="overwrite", partition_by=["dt"])
     return enc, details
