@@ -9,6 +9,7 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.values import last_wins_map
 from vitrine.operators import versions as VS
 from vitrine.operators.sequence import ordered_neighbours
 from vitrine.operators.similarity import shingle_sets, similar_pairs
@@ -147,3 +148,11 @@ def test_shingles_of_one_text_are_not_ranked(spark):
     docs = spark.createDataFrame([("a", "x y z"), ("b", "x y w")], "code string, text string")
     plan = similar_pairs(shingle_sets(docs, "code", "text", 2), 0.3)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .*f#\d+L > 1", plan)
+
+
+def test_entries_of_a_map_are_made_once(spark):
+    entries = F.transform(F.split("text", ","), lambda x: F.struct(F.upper(x).alias("k"), x.alias("v")))
+    made = spark.createDataFrame([("a,b,A",)], "text string").select(last_wins_map(entries).alias("m"))
+    assert made.first()["m"] == {"A": "A", "B": "b"}
+    projected = made._jdf.queryExecution().analyzed().toString().splitlines()[0]
+    assert projected.count("upper(") == 1
