@@ -101,3 +101,14 @@ def test_silver_reads_only_what_it_needs_from_raw(spark, crawl):
     L.land_all_raw(spark, crawl, f"{root}/raw")
     enc, details = L.rebuild_silver(spark, root)
     assert "details_json" not in enc.columns + details.columns and "badges_json" not in enc.columns
+
+
+def test_partial_rebuild_takes_encounters_that_are_parsed_already(spark, crawl):
+    """The pages are not read again, and the rebuilt days equal those of the full build."""
+    path = C.work_dir(spark, "test_partial")
+    enc = C.written_encounters(crawl)
+    L.write_silver_catalog(L.silver_catalog_rows(C.new_versions(crawl, with_status=False, enc=enc)), path)
+    full = C.materialize(spark, L.read_silver_catalog(spark, path), "full_build")
+    without_pages = crawl.replace(pages=pages_df(spark, []))
+    L.rebuild_from(spark, without_pages, path, (DAY + dt.timedelta(days=1)).date().isoformat(), enc)
+    assert full.count() == 4 and same(L.read_silver_catalog(spark, path), full)

@@ -356,14 +356,16 @@ def partial_seed(t: Tables, silver_before: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_from(spark: SparkSession, t: Tables, path: str, start: str) -> None:
-    """Rebuild the silver partitions from `start` on, seeded by the partitions before it."""
+def rebuild_from(spark: SparkSession, t: Tables, path: str, start: str, parsed: DataFrame | None = None) -> None:
+    """Rebuild the silver partitions from `start` on, seeded by the partitions before it. `parsed` holds
+    the written encounters of the pages when they have been parsed before."""
     before = read_silver_catalog(spark, path).filter(F.col("dt") < F.lit(start).cast("date"))
     seed = partial_seed(t, before)
-    # Filtered on the pages themselves, so that older ones are neither read nor parsed.
     first = int(dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc).timestamp())
-    recent = t.replace(pages=t.pages.filter(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first))))
-    rows = silver_catalog_rows(VS.detect_changes(C.written_encounters(recent), seed))
+    recent = F.col("fetched_at") >= F.timestamp_seconds(F.lit(first))
+    # Filtered on the pages themselves when they are still to be parsed, so that older ones are left out.
+    enc = C.written_encounters(t.replace(pages=t.pages.filter(recent))) if parsed is None else parsed.filter(recent)
+    rows = silver_catalog_rows(VS.detect_changes(enc, seed))
     # The seed is read from the folder being rewritten, so it is materialised first.
     staged = f"{path}__staged_{uuid.uuid4().hex[:8]}"
     sinks.write_parquet(rows, staged, partition_by=["dt"])
@@ -375,8 +377,9 @@ def partial_rebuild(spark: SparkSession, sf_dir: str, start: str = "2026-05-01")
     earlier partitions are left untouched."""
     t = C.tables(spark, sf_dir)
     path = C.work_dir(spark, "silver_partial")
-    write_silver_catalog(silver_catalog_rows(C.new_versions(t, with_status=False)), path)
-    rebuild_from(spark, t, path, start)
+    enc = C.written_encounters(t)
+    write_silver_catalog(silver_catalog_rows(C.new_versions(t, with_status=False, enc=enc)), path)
+    rebuild_from(spark, t, path, start, enc)
     out = read_silver_catalog(spark, path).filter(F.col("dt") >= F.lit(start).cast("date"))
     return out.select("uid", "version_no", "dt", FP, "price")
 
