@@ -56,6 +56,15 @@ def test_raw_lines_read_back_unchanged_and_once(spark, crawl):
     assert ("ad", "2026-03-02", "unknown") in folders and ("catalog", "2026-07-03", "sp-capital") in folders
 
 
+def test_copies_are_removed_from_whole_lines(spark, crawl):
+    """Each line is one value while copies are looked for, and not a column for each of its parts."""
+    root = C.work_dir(spark, "test_whole_lines")
+    L.land_all_raw(spark, crawl, root)
+    for lines in (L.page_catalog_lines(crawl), L.raw_encounters(spark, root), L.raw_details(spark, root)):
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" in plan and "first(title" not in plan
+
+
 def test_silver_and_gold_from_raw_alone(spark, crawl):
     root = C.work_dir(spark, "test_from_raw")
     L.land_all_raw(spark, crawl, f"{root}/raw")

@@ -37,10 +37,11 @@ RAW_TYPES = {
 # ------------------------------------------------------------------------------------ raw
 
 
-def raw_lines(rows: DataFrame, spider: str, columns: list[str]) -> DataFrame:
-    """One JSON line per row with its folder: spider, UTC day of the fetch and the crawl's region."""
+def raw_lines(rows: DataFrame, spider: str, columns: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """One JSON line per row with its folder: spider, UTC day of the fetch and the crawl's region. The columns
+    that tell rows apart (`keys`) are kept beside it."""
     return rows.select(
-        F.lit(spider).alias("spider"), C.utc_date("fetched_at").alias("dt"),
+        *keys, F.lit(spider).alias("spider"), C.utc_date("fetched_at").alias("dt"),
         F.coalesce("region_slug", F.lit("unknown")).alias("region"),
         F.to_json(F.struct(*columns), RAW_TIMES).alias("value"),
     )
@@ -75,10 +76,12 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).option("basePath", root).text(root)
 
 
-def _parsed_lines(spark: SparkSession, root: str, spider: str, columns: list[str]) -> DataFrame:
+def _parsed_lines(spark: SparkSession, root: str, spider: str, columns: list[str], keys: list[str]) -> DataFrame:
     schema = ", ".join(f"{c} {RAW_TYPES.get(c, 'string')}" for c in columns)
     lines = read_raw(spark, root).filter(F.col("spider") == spider)
-    return lines.select(F.from_json("value", schema, RAW_TIMES).alias("line")).select("line.*")
+    parsed = lines.select(F.from_json("value", schema, RAW_TIMES).alias("line"))
+    # Each line stays one value until copies are gone: sorting and comparing many columns costs more.
+    return parsed.select(*[F.col(f"line.{k}").alias(k) for k in keys], "line").dropDuplicates(keys).select("line.*")
 
 
 # What the silver and gold tables take from the raw lines.
@@ -94,12 +97,12 @@ SILVER_DETAIL_COLS = [
 
 def raw_encounters(spark: SparkSession, root: str, columns: list[str] = C.ENCOUNTER_COLS) -> DataFrame:
     """The landed encounters as they were parsed; those landed more than once count once."""
-    return _parsed_lines(spark, root, "catalog", columns).dropDuplicates(["page_id", "pos"])
+    return _parsed_lines(spark, root, "catalog", columns, ["page_id", "pos"])
 
 
 def raw_details(spark: SparkSession, root: str, columns: list[str] = [*C.DETAIL_COLS, FP]) -> DataFrame:
     """The landed detail rows with their request's fingerprint, one per page."""
-    return _parsed_lines(spark, root, "ad", columns).dropDuplicates(["page_id"])
+    return _parsed_lines(spark, root, "ad", columns, ["page_id"])
 
 
 def tagged_details(t: Tables) -> DataFrame:
@@ -107,8 +110,14 @@ def tagged_details(t: Tables) -> DataFrame:
     return VS.attach_fingerprint(C.detail_rows(t), t.requests)
 
 
+def page_catalog_lines(t: Tables) -> DataFrame:
+    """The raw lines of all encounters of the pages, each (page_id, pos) once. Copies are removed from the
+    finished lines, which are one column to sort instead of forty."""
+    return raw_lines(C.encounters_full(t), "catalog", C.ENCOUNTER_COLS, ("page_id", "pos")).dropDuplicates(["page_id", "pos"])
+
+
 def land_all_raw(spark: SparkSession, t: Tables, root: str) -> None:
-    land_raw(raw_catalog_lines(C.encounters(t)), root)
+    land_raw(page_catalog_lines(t), root)
     land_raw(raw_detail_lines(tagged_details(t)), root)
 
 
@@ -411,7 +420,7 @@ def withdraw_run(spark: SparkSession, sf_dir: str, run_id: str | None = None) ->
     t = C.tables(spark, sf_dir)
     root = C.work_dir(spark, "withdraw_run")
     run_id = run_id or largest_run(t.pages.filter(F.col("spider") == "catalog"))
-    land_raw(raw_catalog_lines(C.encounters(t)), f"{root}/raw")
+    land_raw(page_catalog_lines(t), f"{root}/raw")
     enc = C.materialize(spark, raw_encounters(spark, f"{root}/raw", SILVER_ENCOUNTER_COLS), "raw_encounters")
     seed, path = VS.stored_state(t.catalog_data), f"{root}/silver_catalog_events"
     write_silver_catalog(silver_catalog_rows(VS.detect_changes(enc, seed)), path)
